@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billprep.config import DEFAULT_CONFIG, BillingConfig
 from billprep.functions import columns as C
+from billprep.operators.eligibility import ELIGIBLE_CDRS_SQL, ELIGIBLE_CDRS_WHOLE_SPAN_SQL
 from billprep.operators.skew import salted_left_join
 from billprep.schemas import POOL_RECORD_COLUMNS
 
@@ -108,3 +109,8 @@ SELECT id,
   nullif(regexp_extract(log, 'DST\|([^,]+),(\d+)', 2), '') AS dst_port
 FROM cdr
 """
+
+
+
+ENRICH_CDRS_SQL = enrich_sql(ELIGIBLE_CDRS_SQL)
+ENRICH_CDRS_WHOLE_SPAN_SQL = enrich_sql(ELIGIBLE_CDRS_WHOLE_SPAN_SQL)

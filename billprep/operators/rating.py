@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from billprep.config import DEFAULT_CONFIG, BillingConfig
 from billprep.functions import columns as C
+from billprep.operators.enrich import ENRICH_CDRS_WHOLE_SPAN_SQL
 from billprep.operators.skew import id_bucket, ranked_by_id
 from billprep.schemas import POOL_RECORD_COLUMNS
 
@@ -213,7 +214,17 @@ def rate_backlog(pool: DataFrame, quotes: DataFrame, cfg: BillingConfig = DEFAUL
     valid = (valid.withColumn("batch", F.floor((F.col("rank") - 1) / F.lit(cfg.max_rec)).cast("int"))
              .withColumn("position", (F.col("rank") - F.col("batch") * F.lit(cfg.max_rec)).cast("int"))
              .drop("rank"))
+    return derive_backlog(snapshot, records, valid, cfg)
 
+
+def derive_backlog(snapshot: DataFrame, records: DataFrame, valid: DataFrame,
+                   cfg: BillingConfig = DEFAULT_CONFIG) -> RatedBacklog:
+    """Segments, lines and balances from rated records.
+
+    ``valid`` may be a materialised copy of ``rate_backlog(...).valid``: the
+    derived frames then read that table instead of re-running the rating.
+    """
+    is_sms = F.col("type") == F.lit(cfg.sms_type)
     seg_rows = (valid.where(is_sms & (F.col("n_segments") > 0))
                 .withColumn("seg", F.explode(F.sequence(F.lit(1), F.col("n_segments").cast("int")))))
     t = F.col("t_before") + F.col("weight") * F.col("seg")
@@ -222,7 +233,8 @@ def rate_backlog(pool: DataFrame, quotes: DataFrame, cfg: BillingConfig = DEFAUL
     seg_rows = (seg_rows.withColumn("t_pos", t).withColumn("g_pos", g)
                 .withColumn("code", code).withColumn("in_quota", in_quota))
     segments = seg_rows.select("batch", "id", F.col("seg").cast("int").alias("seg"), "owner", "tag", "code",
-                               "in_quota", "t_pos", "g_pos", "total_limit", "group_limit", "starttime")
+                               "in_quota", "t_pos", "g_pos", "total_limit", "group_limit", "starttime",
+                               "region")
 
     sms_lines = seg_rows.select(
         "batch", "id", F.col("seg").cast("int").alias("seg"),
@@ -232,7 +244,7 @@ def rate_backlog(pool: DataFrame, quotes: DataFrame, cfg: BillingConfig = DEFAUL
         C.export_line({"bn": C.strip_trunk_prefix(F.col("bn"), cfg)}).alias("line"))
     lines = sms_lines.unionByName(other_lines)
 
-    draws = _draws(sms, cfg)
+    draws = _draws(valid.where(is_sms), cfg)
     closing = closing_balances(snapshot, draws)
     return RatedBacklog(cfg, snapshot, records, valid, segments, lines, closing, draws)
 
@@ -291,13 +303,13 @@ FROM quotes GROUP BY un, group_id
 """
 
 
-def backlog_sql(max_rec: int = 50000) -> str:
+def backlog_sql(max_rec: int = 50000, pool_sql: str = "SELECT * FROM pool") -> str:
     """CTEs shared by the backlog queries: snapshot, rejects, batches, rated segments."""
     return f"""
 snap AS ({QUOTA_SNAPSHOT_SQL}),
 pend AS (
   SELECT *, CASE WHEN contains(bn, ':::') THEN list_last(string_split(bn, ':')) ELSE un END AS owner
-  FROM pool WHERE exp = 0
+  FROM ({pool_sql}) WHERE exp = 0
 ),
 checked AS (
   SELECT p.*, CASE
@@ -358,6 +370,13 @@ closing AS (
 
 BACKLOG_SQL = backlog_sql()
 
+
+WHOLE_SPAN_BACKLOG_SQL = backlog_sql(pool_sql=f"SELECT *, 0 AS exp FROM ({ENRICH_CDRS_WHOLE_SPAN_SQL})")
+
+SEGMENTS_BY_TARIFF_REGION_SQL = f"""WITH {WHOLE_SPAN_BACKLOG_SQL}
+SELECT region, code, count(*) AS segments FROM rated GROUP BY region, code
+"""
+
 REJECT_BAD_RECORDS_SQL = f"WITH {BACKLOG_SQL} SELECT id, reason FROM checked WHERE reason IS NOT NULL"
 
 SMS_QUOTA_OWNER_SQL = """
