@@ -100,8 +100,8 @@ def quota_owner(bn: Column, un: Column, cfg: BillingConfig = DEFAULT_CONFIG) ->
     return F.when(bn.contains(cfg.composite_sep), F.substring_index(bn, ":", -1)).otherwise(un)
 
 
-def export_line(cols: dict[str, Column] | None = None) -> Column:
-    """The 19 export fields joined by ``;``, NULL as an empty field, unquoted."""
+def export_fields(cols: dict[str, Column] | None = None) -> Column:
+    """The 19 export field texts as an array: NULL as empty, numbers in plain decimal."""
     cols = cols or {}
     parts = []
     for name in EXPORT_FIELDS:
@@ -111,7 +111,16 @@ def export_line(cols: dict[str, Column] | None = None) -> Column:
         else:
             text = c.cast("string")
         parts.append(F.coalesce(text, F.lit("")))
-    return F.concat_ws(";", *parts)
+    return F.array(*parts)
+
+
+def export_line(cols: dict[str, Column] | None = None) -> Column:
+    """The 19 export fields joined by ``;``, unquoted and unescaped."""
+    return F.array_join(export_fields(cols), ";")
+
+
+def line_from_fields(fields: Column) -> Column:
+    return F.array_join(fields, ";")
 
 
 def hour_slice(ts: Column, as_of: Column) -> Column:

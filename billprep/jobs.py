@@ -13,13 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billprep.config import DEFAULT_CONFIG, BillingConfig
+from billprep.operators import approx as X
+from billprep.operators import audits as A
+from billprep.operators import backlog_reports as B
 from billprep.operators import eligibility as E
 from billprep.operators import enrich as N
+from billprep.operators import insights as I
 from billprep.operators import pool as P
 from billprep.operators import rating as R
-from billprep.plans.cycle import run_cycle
+from billprep.operators import replay as RP
+from billprep.operators import usage as U
+from billprep.plans.cycle import CycleStopped, list_published, run_cycle
 from billprep.plans.state import BillingState
 from billprep.session import new_run_dir
+from billprep.sources.ingest import ingest_cdr, read_raw_cdr
 from billprep.sources.tables import BillingTables
 
 WHOLE_SPAN_HOURS = 720
@@ -67,6 +74,7 @@ def whole_span_pool_rows(t: BillingTables, cfg: BillingConfig = DEFAULT_CONFIG)
 # The backlog: rating, validation, batches and lines.
 
 def _backlog(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> R.RatedBacklog:
+    """The rated pending backlog of the pool in ``data_dir``."""
     t = _tables(spark, data_dir)
     return R.rate_backlog(t.pool, t.quotes, cfg)
 
@@ -169,3 +177,254 @@ def clean_exported_pool(spark: SparkSession, data_dir: str, cfg: BillingConfig =
 def run_billing_cycle(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """One full cycle at ``as_of``: stage, rate and export, clean; returns the final pool."""
     return run_cycle(spark, _tables(spark, data_dir), _state(spark, "cycle"), cfg).pool
+
+
+# Feed and reference audits.
+
+def _first_seen(t: BillingTables) -> DataFrame:
+    return E.first_seen_versions(t.cdr)
+
+
+def _eligible_whole_span(t: BillingTables, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    return E.eligible_cdrs(t.cdr, t.resourcehandlers, cfg, lookback_hours=WHOLE_SPAN_HOURS)
+
+
+def late_cdr_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, billable CDRs that arrived too late for the 24-hour look-back."""
+    return A.late_cdr_audit(_eligible_whole_span(_tables(spark, data_dir)), DEFAULT_CONFIG.lookback_hours)
+
+
+def future_dated_cdrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CDRs dated after their load time or after ``as_of``."""
+    return A.future_dated_cdrs(_tables(spark, data_dir).cdr, DEFAULT_CONFIG.as_of)
+
+
+def cdr_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids delivered more than once, with the columns that changed."""
+    return A.cdr_version_conflicts(_tables(spark, data_dir).cdr)
+
+
+def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day: rows, exact repeats, ids and re-delivered ids."""
+    return A.duplicate_delivery_audit(_tables(spark, data_dir).cdr)
+
+
+def handler_export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per handler: records, export flag, eligible rows and result failures."""
+    t = _tables(spark, data_dir)
+    return A.handler_export_summary(_first_seen(t), _eligible_whole_span(t), t.resourcehandlers)
+
+
+def answer_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of billable results per handler."""
+    return A.answer_rate_by_handler(_first_seen(_tables(spark, data_dir)))
+
+
+def wait_time_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voice wait-time profile per handler."""
+    return A.wait_time_by_handler(_first_seen(_tables(spark, data_dir)))
+
+
+def validate_reference_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicated keys and missing values in the handler and directory tables."""
+    t = _tables(spark, data_dir)
+    return A.validate_reference_tables(t.resourcehandlers, t.un_data)
+
+
+def unmatched_directory_cdrs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber numbers of billable records without a directory entry."""
+    t = _tables(spark, data_dir)
+    return A.unmatched_directory_cdrs(_eligible_whole_span(t), t.un_data)
+
+
+# Traffic and pool reports.
+
+def _enriched_whole_span(t: BillingTables) -> DataFrame:
+    return whole_span_pool_rows(t).drop("exp")
+
+
+def sms_volume_by_hour_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly SMS records and segments per region over the whole span."""
+    return U.sms_volume_by_hour_region(_enriched_whole_span(_tables(spark, data_dir)))
+
+
+def call_minutes_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily voice traffic per region."""
+    return U.call_minutes_by_region_day(_enriched_whole_span(_tables(spark, data_dir)))
+
+
+def subscriber_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subscriber and day: voice, SMS and service requests."""
+    return U.subscriber_daily_usage(_enriched_whole_span(_tables(spark, data_dir)))
+
+
+def corporate_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per corporate account: phones, records and SMS segments."""
+    t = _tables(spark, data_dir)
+    return U.corporate_account_usage(_enriched_whole_span(t), t.un_data)
+
+
+def endpoint_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record counts between signalling source and destination addresses."""
+    return U.endpoint_traffic_matrix(_first_seen(_tables(spark, data_dir)))
+
+
+def busiest_destination_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 busiest destination endpoints."""
+    return U.busiest_destination_endpoints(_first_seen(_tables(spark, data_dir)))
+
+
+def negative_net_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable non-SMS records with a negative net duration."""
+    return U.negative_net_duration_audit(_eligible_whole_span(_tables(spark, data_dir)))
+
+
+def alpha_sender_sms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SMS traffic per alphanumeric sender name."""
+    return U.alpha_sender_sms(_first_seen(_tables(spark, data_dir)))
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: billable CDRs against pool rows."""
+    t = _tables(spark, data_dir)
+    return U.export_reconciliation(_eligible_whole_span(t), t.pool)
+
+
+def retention_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: pool rows a retention run would delete and keep."""
+    return U.retention_preview(_tables(spark, data_dir).pool)
+
+
+def pending_backlog_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending backlog by age bucket."""
+    return U.pending_backlog_age(_tables(spark, data_dir).pool, DEFAULT_CONFIG.as_of)
+
+
+def restaged_directory_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool rows that would resolve differently under today's directory."""
+    t = _tables(spark, data_dir)
+    return U.restaged_directory_drift(t.pool, _first_seen(t), t.un_data)
+
+
+# Backlog reports.
+
+def quota_utilisation_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner: segments inside and beyond quota."""
+    return B.quota_utilisation_by_owner(_backlog(spark, data_dir))
+
+
+def quota_exhaustion_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment that used up each exhausted quota."""
+    return B.quota_exhaustion_points(_backlog(spark, data_dir))
+
+
+def missing_quota_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments without a tariff code, per tag."""
+    return B.missing_quota_segments(_backlog(spark, data_dir))
+
+
+def top_sms_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 owners with the most pending SMS segments."""
+    return B.top_sms_owners(_backlog(spark, data_dir))
+
+
+def top_called_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most called numbers of the pending non-SMS records."""
+    return B.top_called_numbers(_backlog(spark, data_dir))
+
+
+def quota_balance_per_batch(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each quota's balance after every batch that drew on it; one snapshot per batch is written."""
+    bal = B.quota_balance_per_batch(_backlog(spark, data_dir, cfg), cfg)
+    path = f"{new_run_dir(spark, 'balances')}/balances"
+    bal.write.partitionBy("batch").parquet(path)
+    return spark.read.parquet(path).select("batch", "un", "group_id", "quota_limit")
+
+
+def export_line_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines whose values hold the separator or a line break."""
+    return B.export_line_format_violations(_backlog(spark, data_dir))
+
+
+def sample_export_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible 1% sample of export lines for manual review."""
+    return B.sample_export_lines(_backlog(spark, data_dir).lines, fraction, seed)
+
+
+# Approximate and exploratory reports.
+
+def approx_distinct_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct subscribers per day and region."""
+    return X.approx_distinct_subscribers(_enriched_whole_span(_tables(spark, data_dir)))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration percentiles per record type."""
+    return X.approx_duration_quantiles(_first_seen(_tables(spark, data_dir)))
+
+
+def approx_top_called_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Called numbers taking at least 0.5% of billable non-SMS records."""
+    return X.approx_top_called_numbers(_enriched_whole_span(_tables(spark, data_dir)))
+
+
+def sms_spam_sender_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk or spam behaviour score per SMS subscriber."""
+    t = _tables(spark, data_dir)
+    return I.sms_spam_sender_scoring(_first_seen(t), t.un_data, t.quotes)
+
+
+def segment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly SMS segment forecast per region for the next 24 hours."""
+    return I.segment_volume_forecast(_enriched_whole_span(_tables(spark, data_dir)), DEFAULT_CONFIG.as_of)
+
+
+# Loads, replays and publishing.
+
+def ingest_cdr_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the raw CDR rows, write ok rows by start date and quarantine the rest."""
+    root = new_run_dir(spark, "ingest")
+    raw = read_raw_cdr(spark, f"{data_dir.rstrip('/')}/cdr.parquet")
+    return ingest_cdr(raw, f"{root}/staging", f"{root}/quarantine")
+
+
+def backfill_history_staging(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stage the whole span into an empty pool, written by start date, with new rows per day."""
+    t = _tables(spark, data_dir)
+    root = new_run_dir(spark, "backfill")
+    empty = spark.createDataFrame([], t.pool.schema)
+    rows = P.new_pool_rows(t.cdr, t.resourcehandlers, t.un_data, empty, cfg, lookback_hours=WHOLE_SPAN_HOURS)
+    P.backfill_partition_column(rows).write.partitionBy("start_date").parquet(f"{root}/pool")
+    pool = spark.read.parquet(f"{root}/pool")
+    pool.groupBy("start_date").count().write.parquet(f"{root}/new_rows_per_day")
+    return pool.drop("start_date")
+
+
+def staging_cycles_replay(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which 10-minute cycle first staged each CDR, replaying the span from an empty pool."""
+    import datetime as dt
+
+    t = _tables(spark, data_dir)
+    return RP.staging_cycles_replay(t.cdr, t.resourcehandlers, t.un_data, dt.datetime(2026, 3, 2), 4320, 600, cfg)
+
+
+def republish_batch_files(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Export the backlog, then publish every committed batch again; lists the files present."""
+    state = _state(spark, "republish")
+    tables = _tables(spark, data_dir)
+    run_cycle(spark, tables, state, cfg, stage=False, clean=False)
+    run_cycle(spark, tables, state, cfg, stage=False, clean=False)
+    files = [{k: v for k, v in f.items() if k != "bytes"} for f in list_published(state)]
+    return spark.createDataFrame(files, "file_name string, folder string, n_lines long")
+
+
+def resume_after_failure(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG,
+                         stop_after: str = "files") -> DataFrame:
+    """Interrupt a cycle after a write, run it again, and return the final pool."""
+    state = _state(spark, "resume")
+    tables = _tables(spark, data_dir)
+    try:
+        run_cycle(spark, tables, state, cfg, stop_after=stop_after)
+    except CycleStopped:
+        pass
+    return run_cycle(spark, tables, state, cfg).pool

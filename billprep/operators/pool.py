@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from billprep.config import DEFAULT_CONFIG, BillingConfig
 from billprep.functions.columns import hour_slice
 from billprep.operators.eligibility import eligible_cdrs, in_window, ts_lit
-from billprep.operators.enrich import enrich_cdrs
+from billprep.operators.enrich import ENRICH_CDRS_SQL, ENRICH_CDRS_WHOLE_SPAN_SQL, enrich_cdrs
 from billprep.schemas import POOL_COLUMNS
 
 
@@ -85,3 +85,23 @@ def backfill_partition_column(rows: DataFrame) -> DataFrame:
 
 def in_window_rows(df: DataFrame, as_of: dt.datetime, hours: int) -> DataFrame:
     return df.where(in_window(F.col("starttime"), as_of, hours))
+
+
+# Reference SQL (DuckDB) of the staging and retention queries.
+
+STAGE_NEW_CDRS_SQL = (f"SELECT *, CAST(0 AS INTEGER) AS exp FROM ({ENRICH_CDRS_SQL}) "
+                      "WHERE id NOT IN (SELECT id FROM pool)")
+
+NEW_ROWS_PER_SLICE_SQL = f"""
+WITH s AS (SELECT CAST(range AS INTEGER) AS slice FROM range(24)),
+n AS (SELECT CAST(floor(date_diff('second', starttime, TIMESTAMP '2026-04-01 00:00:00') / 3600) AS INTEGER) AS slice,
+             count(*) AS c FROM ({STAGE_NEW_CDRS_SQL}) GROUP BY 1)
+SELECT s.slice, TIMESTAMP '2026-04-01 00:00:00' - (s.slice + 1) * INTERVAL 1 HOUR AS slice_start,
+  TIMESTAMP '2026-04-01 00:00:00' - s.slice * INTERVAL 1 HOUR AS slice_end, coalesce(n.c, 0) AS new_rows
+FROM s LEFT JOIN n ON n.slice = s.slice
+"""
+
+CLEAN_EXPORTED_POOL_SQL = """
+SELECT * FROM pool WHERE NOT (exp = 1 AND starttime < TIMESTAMP '2026-03-30 16:00:00')
+"""
+BACKFILL_HISTORY_STAGING_SQL = f"SELECT *, CAST(0 AS INTEGER) AS exp FROM ({ENRICH_CDRS_WHOLE_SPAN_SQL})"

@@ -79,7 +79,8 @@ class RatedBacklog:
     ``segments``  one row per SMS segment with its code;
     ``lines``     export lines ``(batch, id, seg, line)``;
     ``closing``   closing balance of every ok quota key;
-    ``draws``     units drawn per quota key, for keys that were drawn on.
+    ``draws``     units drawn per quota key, for keys that were drawn on;
+    ``fields``    the 19 field texts of every export line.
     """
 
     cfg: BillingConfig
@@ -90,6 +91,7 @@ class RatedBacklog:
     lines: DataFrame
     closing: DataFrame
     draws: DataFrame
+    fields: DataFrame
 
     @property
     def rejects(self) -> DataFrame:
@@ -234,19 +236,20 @@ def derive_backlog(snapshot: DataFrame, records: DataFrame, valid: DataFrame,
                 .withColumn("code", code).withColumn("in_quota", in_quota))
     segments = seg_rows.select("batch", "id", F.col("seg").cast("int").alias("seg"), "owner", "tag", "code",
                                "in_quota", "t_pos", "g_pos", "total_limit", "group_limit", "starttime",
-                               "region")
+                               "region", F.col("t_on").isNotNull().alias("has_total"))
 
-    sms_lines = seg_rows.select(
+    sms_fields = seg_rows.select(
         "batch", "id", F.col("seg").cast("int").alias("seg"),
-        C.export_line({"duration": F.lit(0), "tag": F.col("code")}).alias("line"))
-    other_lines = valid.where(~is_sms).select(
+        C.export_fields({"duration": F.lit(0), "tag": F.col("code")}).alias("fields"))
+    other_fields = valid.where(~is_sms).select(
         "batch", "id", F.lit(1).alias("seg"),
-        C.export_line({"bn": C.strip_trunk_prefix(F.col("bn"), cfg)}).alias("line"))
-    lines = sms_lines.unionByName(other_lines)
+        C.export_fields({"bn": C.strip_trunk_prefix(F.col("bn"), cfg)}).alias("fields"))
+    fields = sms_fields.unionByName(other_fields)
+    lines = fields.select("batch", "id", "seg", C.line_from_fields(F.col("fields")).alias("line"))
 
     draws = _draws(valid.where(is_sms), cfg)
     closing = closing_balances(snapshot, draws)
-    return RatedBacklog(cfg, snapshot, records, valid, segments, lines, closing, draws)
+    return RatedBacklog(cfg, snapshot, records, valid, segments, lines, closing, draws, fields)
 
 
 def _draws(sms_records: DataFrame, cfg: BillingConfig) -> DataFrame:
