@@ -428,3 +428,85 @@ def resume_after_failure(spark: SparkSession, data_dir: str, cfg: BillingConfig
     except CycleStopped:
         pass
     return run_cycle(spark, tables, state, cfg).pool
+
+
+# Streaming jobs: the tables are read as file streams and processed until
+# everything available has been consumed.
+
+def _stream_root(spark: SparkSession, label: str) -> str:
+    return new_run_dir(spark, label)
+
+
+def stream_stage_cdrs(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stage the CDR stream into the pool, holding future-dated rows until due."""
+    from billprep.streaming.ledger import EpochLedger
+    from billprep.streaming.staging import StreamStager, cdr_file_stream, run_stream
+
+    t = _tables(spark, data_dir)
+    root = _stream_root(spark, "stream-stage")
+    ledger = EpochLedger(f"{root}/ledger")
+    stager = StreamStager(ledger, t.resourcehandlers, t.un_data, t.pool, stream_end=cfg.as_of, cfg=cfg)
+    run_stream(cdr_file_stream(spark, data_dir, "cdr.parquet"), stager, f"{root}/checkpoint")
+    last = max(ledger.committed_epochs(), default=-1)
+    stager.finish(spark, last + 1)
+    return stager.staged(spark)
+
+
+def stream_dedup_cdr_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass each CDR id of the stream once, as its first-loaded version."""
+    from billprep.streaming.ledger import EpochLedger
+    from billprep.streaming.staging import FirstArrivalDedup, cdr_file_stream, run_stream
+
+    root = _stream_root(spark, "stream-dedup")
+    dedup = FirstArrivalDedup(EpochLedger(f"{root}/ledger"))
+    run_stream(cdr_file_stream(spark, data_dir, "cdr.parquet"), dedup, f"{root}/checkpoint")
+    return dedup.passed(spark)
+
+
+def stream_hourly_sms_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly SMS counts of the stream by event time, with rows dropped for lateness."""
+    from billprep.streaming.ledger import EpochLedger
+    from billprep.streaming.monitors import HourlySmsCounts
+    from billprep.streaming.staging import cdr_file_stream, run_stream
+
+    root = _stream_root(spark, "stream-hourly")
+    counts = HourlySmsCounts(EpochLedger(f"{root}/ledger"))
+    run_stream(cdr_file_stream(spark, data_dir, "cdr.parquet"), counts, f"{root}/checkpoint")
+    return counts.result(spark)
+
+
+def stream_late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour of the stream: late rows and rows dated ahead of arrival."""
+    from billprep.streaming.ledger import EpochLedger
+    from billprep.streaming.monitors import LateArrivalSink, late_arrival_aggregation
+    from billprep.streaming.staging import cdr_file_stream
+
+    root = _stream_root(spark, "stream-late")
+    sink = LateArrivalSink(EpochLedger(f"{root}/ledger"))
+    agg = late_arrival_aggregation(cdr_file_stream(spark, data_dir, "cdr.parquet"))
+    q = (agg.writeStream.outputMode("update").foreachBatch(sink)
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return sink.result(spark)
+
+
+def _stream_export(spark: SparkSession, data_dir: str, label: str, cfg: BillingConfig):
+    from billprep.streaming.export import StreamExporter, pool_file_stream
+    from billprep.streaming.ledger import EpochLedger
+    from billprep.streaming.staging import run_stream
+
+    t = _tables(spark, data_dir)
+    root = _stream_root(spark, label)
+    exporter = StreamExporter(EpochLedger(f"{root}/ledger"), t.quotes, cfg)
+    run_stream(pool_file_stream(spark, data_dir, "pool.parquet"), exporter, f"{root}/checkpoint")
+    return exporter
+
+
+def stream_rate_export(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rate and export the pending pool as a stream; returns every export line."""
+    return _stream_export(spark, data_dir, "stream-export", cfg).lines(spark).select("id", "seg", "line")
+
+
+def stream_quota_alerts(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One alert per quota that the streamed segments use up."""
+    return _stream_export(spark, data_dir, "stream-alerts", cfg).alerts(spark)
