@@ -84,6 +84,13 @@ def number_part(bn: Column, cfg: BillingConfig = DEFAULT_CONFIG) -> Column:
     return F.substring_index(bn, cfg.composite_sep, 1)
 
 
+def strip_trunk_prefix_sql(bn: str = "bn", cfg: BillingConfig = DEFAULT_CONFIG) -> str:
+    """``strip_trunk_prefix`` as a SQL expression over the column ``bn``."""
+    p, sep = cfg.trunk_prefix, cfg.composite_sep
+    return (f"CASE WHEN startswith({bn}, '{p}') AND length(substring_index({bn}, '{sep}', 1)) >= {cfg.trunk_min_len}"
+            f" THEN substring({bn}, {len(p) + 1}) ELSE {bn} END")
+
+
 def strip_trunk_prefix(bn: Column, cfg: BillingConfig = DEFAULT_CONFIG) -> Column:
     """Drop a leading trunk prefix when the number part is long enough."""
     long_enough = F.length(number_part(bn, cfg)) >= F.lit(cfg.trunk_min_len)
@@ -100,12 +107,25 @@ def quota_owner(bn: Column, un: Column, cfg: BillingConfig = DEFAULT_CONFIG) ->
     return F.when(bn.contains(cfg.composite_sep), F.substring_index(bn, ":", -1)).otherwise(un)
 
 
-def export_fields(cols: dict[str, Column] | None = None) -> Column:
-    """The 19 export field texts as an array: NULL as empty, numbers in plain decimal."""
+def export_fields(cols: dict[str, Column] | None = None, sql: dict[str, str] | None = None) -> Column:
+    """The 19 export field texts as an array: NULL as empty, numbers in plain decimal.
+
+    Fields may be replaced by columns (``cols``) or by SQL expressions
+    (``sql``).  Without column replacements the array is built from one SQL
+    expression, which keeps plan construction cheap.
+    """
     cols = cols or {}
+    sql = sql or {}
+    if not cols:
+        parts = []
+        for name in EXPORT_FIELDS:
+            e = sql.get(name, f"`{name}`")
+            text = f"date_format({e}, '{EXPORT_TIME_FORMAT}')" if name == "starttime" else f"CAST({e} AS STRING)"
+            parts.append(f"coalesce({text}, '')")
+        return F.expr("array(" + ", ".join(parts) + ")")
     parts = []
     for name in EXPORT_FIELDS:
-        c = cols.get(name, F.col(name))
+        c = cols[name] if name in cols else (F.expr(sql[name]) if name in sql else F.col(name))
         if name == "starttime":
             text = F.date_format(c, EXPORT_TIME_FORMAT)
         else:

@@ -143,7 +143,11 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def segments_by_tariff_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """SMS segments per tariff code and region when the whole span is staged and rated in one pass."""
     t = _tables(spark, data_dir)
-    rb = R.rate_backlog(whole_span_pool_rows(t), t.quotes)
+    # The rating plan reads its input several times (SMS and other rows,
+    # range aggregates, the join back); a reliable checkpoint in the shared
+    # checkpoint folder keeps it from re-running the enrichment each time.
+    rows = whole_span_pool_rows(t).checkpoint()
+    rb = R.rate_backlog(rows, t.quotes)
     return rb.segments.groupBy("region", "code").agg(F.count(F.lit(1)).alias("segments"))
 
 

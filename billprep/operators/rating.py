@@ -23,7 +23,7 @@ with a narrow ``explode``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,7 +69,6 @@ def _positive(n: Column) -> Column:
     return F.greatest(F.coalesce(n, F.lit(0)), F.lit(0))
 
 
-@dataclass(frozen=True)
 class RatedBacklog:
     """Every result of rating one pending backlog, as lazy DataFrames.
 
@@ -77,21 +76,60 @@ class RatedBacklog:
                   valid SMS, the inputs of the closed-form rule;
     ``valid``     valid rows with ``batch`` and ``position``;
     ``segments``  one row per SMS segment with its code;
+    ``fields``    the 19 field texts of every export line;
     ``lines``     export lines ``(batch, id, seg, line)``;
-    ``closing``   closing balance of every ok quota key;
     ``draws``     units drawn per quota key, for keys that were drawn on;
-    ``fields``    the 19 field texts of every export line.
+    ``closing``   closing balance of every ok quota key.
+
+    The derived frames are built on first use, so a caller that only needs
+    the records pays no planning time for the rest.
     """
 
-    cfg: BillingConfig
-    snapshot: DataFrame
-    records: DataFrame
-    valid: DataFrame
-    segments: DataFrame
-    lines: DataFrame
-    closing: DataFrame
-    draws: DataFrame
-    fields: DataFrame
+    def __init__(self, cfg: BillingConfig, snapshot: DataFrame, records: DataFrame, valid: DataFrame):
+        self.cfg, self.snapshot, self.records, self.valid = cfg, snapshot, records, valid
+
+    @property
+    def _is_sms(self) -> Column:
+        return F.col("type") == F.lit(self.cfg.sms_type)
+
+    @cached_property
+    def _seg_rows(self) -> DataFrame:
+        seg_rows = (self.valid.where(self._is_sms & (F.col("n_segments") > 0))
+                    .select("*", F.explode(F.sequence(F.lit(1), F.col("n_segments").cast("int"))).alias("seg")))
+        t = F.col("t_before") + F.col("weight") * F.col("seg")
+        g = F.col("g_before") + F.col("seg")
+        code, in_quota = _code(F.col("tag"), t, g, self.cfg)
+        return seg_rows.select("*", t.alias("t_pos"), g.alias("g_pos"), code.alias("code"),
+                               in_quota.alias("in_quota"))
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        return self._seg_rows.select(
+            "batch", "id", F.col("seg").cast("int").alias("seg"), "owner", "tag", "code", "in_quota", "t_pos",
+            "g_pos", "total_limit", "group_limit", "starttime", "region",
+            F.col("t_on").isNotNull().alias("has_total"))
+
+    @cached_property
+    def fields(self) -> DataFrame:
+        sms_fields = self._seg_rows.select(
+            "batch", "id", F.col("seg").cast("int").alias("seg"),
+            C.export_fields(sql={"duration": "0", "tag": "code"}).alias("fields"))
+        other_fields = self.valid.where(~self._is_sms).select(
+            "batch", "id", F.lit(1).alias("seg"),
+            C.export_fields(sql={"bn": C.strip_trunk_prefix_sql("bn", self.cfg)}).alias("fields"))
+        return sms_fields.unionByName(other_fields)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.fields.select("batch", "id", "seg", C.line_from_fields(F.col("fields")).alias("line"))
+
+    @cached_property
+    def draws(self) -> DataFrame:
+        return _draws(self.valid.where(self._is_sms), self.cfg)
+
+    @cached_property
+    def closing(self) -> DataFrame:
+        return closing_balances(self.snapshot, self.draws)
 
     @property
     def rejects(self) -> DataFrame:
@@ -107,76 +145,76 @@ def _either_status(status: str) -> Column:
 
 
 def _sms_rating_inputs(sms: DataFrame, snapshot: DataFrame, cfg: BillingConfig) -> DataFrame:
-    """Attach rejection reasons and running-sum offsets to SMS records."""
-    total, mts = cfg.total_group, cfg.total_exempt_group
-    is_total = F.col("tag").eqNullSafe(F.lit(total))
-    sms = (sms.withColumn("owner", C.quota_owner(F.col("bn"), F.col("un"), cfg))
-           .withColumn("__bucket", id_bucket(F.col("id"), cfg.id_bucket_width))
-           .withColumn("__n", _positive(F.col("duration")).cast("long"))
-           .withColumn("__w", F.when(is_total, F.lit(2)).otherwise(F.lit(1)).cast("long"))
-           .withColumn("__basic", F.when(F.col("bn").isNull(), "null_bn")
-                       .when(F.col("duration").isNull(), "null_segments")))
+    """Attach rejection reasons and running-sum offsets to SMS records.
+
+    Written as few wide ``select`` steps as possible: each DataFrame step is
+    analysed eagerly, so long ``withColumn`` chains on a large plan cost
+    planning time.
+    """
+    total = cfg.total_group
+    c = F.col
+    is_total = c("tag").eqNullSafe(F.lit(total))
+    sms = sms.select(
+        *POOL_RECORD_COLUMNS,
+        C.quota_owner(c("bn"), c("un"), cfg).alias("owner"),
+        id_bucket(c("id"), cfg.id_bucket_width).alias("__bucket"),
+        _positive(c("duration")).cast("long").alias("__n"),
+        F.when(is_total, F.lit(2)).otherwise(F.lit(1)).cast("long").alias("__w"),
+        F.when(c("bn").isNull(), "null_bn").when(c("duration").isNull(), "null_segments").alias("__basic"))
 
     # Range aggregates: one row per (owner, tag, id range).
-    ranges = (sms.where(F.col("__basic").isNull())
+    ranges = (sms.where(c("__basic").isNull())
               .groupBy("owner", "tag", "__bucket")
-              .agg(F.sum("__n").alias("__cnt"), F.sum(F.col("__n") * F.col("__w")).alias("__wsum")))
+              .agg(F.sum("__n").alias("__cnt"), F.sum(c("__n") * c("__w")).alias("__wsum")))
 
     # Quota lookups at key grain.
-    snap = snapshot.select("un", "group_id", "quota_limit", "on_limit", "off_limit", "status")
-    grp = snap.select(F.col("un").alias("__gu"), F.col("group_id").alias("__gg"),
-                      F.col("quota_limit").alias("group_limit"), F.col("on_limit").alias("g_on"),
-                      F.col("off_limit").alias("g_off"), F.col("status").alias("g_status"))
-    tot = snap.where(F.col("group_id") == F.lit(total)).select(
-        F.col("un").alias("__tu"), F.col("quota_limit").alias("total_limit"), F.col("on_limit").alias("t_on"),
-        F.col("off_limit").alias("t_off"), F.col("status").alias("t_status"))
-    keys = ranges.select("owner", "tag").distinct()
-    keys = (keys.join(grp, (F.col("owner") == F.col("__gu")) & (F.col("tag") == F.col("__gg")), "left")
-            .join(tot, F.col("owner") == F.col("__tu"), "left")
-            .drop("__gu", "__gg", "__tu"))
-    keys = keys.withColumn("__quota_reason", F.when(_either_status("duplicate"), "ambiguous_quota")
-                           .when(_either_status("null_field"), "null_quota_field"))
-    keys = keys.withColumnRenamed("owner", "__ko").withColumnRenamed("tag", "__kt")
-
-    r = ranges.join(keys, F.col("owner").eqNullSafe(F.col("__ko")) & F.col("tag").eqNullSafe(F.col("__kt")))
-    r = r.select("owner", "tag", "__bucket", "__cnt", "__wsum",
-                 "__quota_reason", "group_limit", "g_on", "g_off", "total_limit", "t_on", "t_off")
-    ok = F.col("__quota_reason").isNull()
-    r = (r.withColumn("__cnt", F.when(ok, F.col("__cnt")).otherwise(F.lit(0)))
-         .withColumn("__wsum", F.when(ok, F.col("__wsum")).otherwise(F.lit(0))))
+    grp = snapshot.select(c("un").alias("__gu"), c("group_id").alias("__gg"),
+                          c("quota_limit").alias("group_limit"), c("on_limit").alias("g_on"),
+                          c("off_limit").alias("g_off"), c("status").alias("g_status"))
+    tot = snapshot.where(c("group_id") == F.lit(total)).select(
+        c("un").alias("__tu"), c("quota_limit").alias("total_limit"), c("on_limit").alias("t_on"),
+        c("off_limit").alias("t_off"), c("status").alias("t_status"))
+    keys = (ranges.select(c("owner").alias("__ko"), c("tag").alias("__kt")).distinct()
+            .join(grp, (c("__ko") == c("__gu")) & (c("__kt") == c("__gg")), "left")
+            .join(tot, c("__ko") == c("__tu"), "left"))
+    quota_reason = (F.when(_either_status("duplicate"), "ambiguous_quota")
+                    .when(_either_status("null_field"), "null_quota_field"))
+    ok = quota_reason.isNull()
     by_tag = Window.partitionBy("owner", "tag").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("__g_off", F.coalesce(F.sum("__cnt").over(by_tag), F.lit(0)))
-    per_range = (r.groupBy("owner", "__bucket")
+    r = ranges.join(keys, c("owner").eqNullSafe(c("__ko")) & c("tag").eqNullSafe(c("__kt"))).select(
+        "owner", "tag", "__bucket", quota_reason.alias("__quota_reason"),
+        "group_limit", "g_on", "g_off", "total_limit", "t_on", "t_off",
+        F.when(ok, c("__wsum")).otherwise(F.lit(0)).alias("__wsum"),
+        F.coalesce(F.sum(F.when(ok, c("__cnt")).otherwise(F.lit(0))).over(by_tag), F.lit(0)).alias("__g_off"))
+    per_range = (r.groupBy(c("owner").alias("__po"), c("__bucket").alias("__pb"))
                  .agg(F.sum("__wsum").alias("__range_w"),
                       F.collect_list(F.struct("tag", "__quota_reason", "__g_off", "group_limit", "g_on",
                                               "g_off", "total_limit", "t_on", "t_off")).alias("__tags")))
-    by_owner = Window.partitionBy("owner").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_range = per_range.withColumn("__t_off", F.coalesce(F.sum("__range_w").over(by_owner), F.lit(0)))
+    per_range = per_range.select(
+        "__po", "__pb", "__tags",
+        F.coalesce(F.sum("__range_w").over(Window.partitionBy("__po").orderBy("__pb")
+                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__t_off"))
 
     # Back to record grain on (owner, id range): a hot owner spreads over ranges.
-    j = sms.join(per_range.withColumnRenamed("owner", "__po").withColumnRenamed("__bucket", "__pb"),
-                 F.col("owner").eqNullSafe(F.col("__po")) & (F.col("__bucket") == F.col("__pb")), "left")
+    j = sms.join(per_range, c("owner").eqNullSafe(c("__po")) & (c("__bucket") == c("__pb")), "left")
     mine = F.get(F.filter("__tags", lambda x: x["tag"].eqNullSafe(F.col("tag"))), 0)
-    j = j.withColumn("__mine", mine)
-    reason = F.coalesce(F.col("__basic"), F.col("__mine.__quota_reason"))
-    j = j.withColumn("reason", reason)
-    valid = F.col("reason").isNull()
-    wn = F.when(valid, F.col("__n") * F.col("__w")).otherwise(F.lit(0))
-    cn = F.when(valid, F.col("__n")).otherwise(F.lit(0))
+    j = j.select(*POOL_RECORD_COLUMNS, "owner", "__bucket", "__n", "__w", "__t_off", mine.alias("__mine"),
+                 F.coalesce(c("__basic"), mine["__quota_reason"]).alias("reason"))
+    valid = c("reason").isNull()
+    wn = F.when(valid, c("__n") * c("__w")).otherwise(F.lit(0))
+    cn = F.when(valid, c("__n")).otherwise(F.lit(0))
     in_range = Window.partitionBy("owner", "__bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
     in_range_tag = (Window.partitionBy("owner", "__bucket", "tag").orderBy("id")
                     .rowsBetween(Window.unboundedPreceding, 0))
-    j = (j.withColumn("__wn", wn).withColumn("__cn", cn)
-         .withColumn("t_before", F.col("__t_off") + F.sum("__wn").over(in_range) - F.col("__wn"))
-         .withColumn("g_before", F.col("__mine.__g_off") + F.sum("__cn").over(in_range_tag) - F.col("__cn")))
     return j.select(
         *POOL_RECORD_COLUMNS, "owner", "reason",
-        F.col("__n").alias("n_segments"), F.col("__w").alias("weight"),
-        "t_before", "g_before",
-        F.coalesce(F.col("__mine.total_limit"), F.lit(0)).alias("total_limit"),
-        F.col("__mine.t_on").alias("t_on"), F.col("__mine.t_off").alias("t_off"),
-        F.coalesce(F.col("__mine.group_limit"), F.lit(0)).alias("group_limit"),
-        F.col("__mine.g_on").alias("g_on"), F.col("__mine.g_off").alias("g_off"),
+        c("__n").alias("n_segments"), c("__w").alias("weight"),
+        (c("__t_off") + F.sum(wn).over(in_range) - wn).alias("t_before"),
+        (c("__mine.__g_off") + F.sum(cn).over(in_range_tag) - cn).alias("g_before"),
+        F.coalesce(c("__mine.total_limit"), F.lit(0)).alias("total_limit"),
+        c("__mine.t_on").alias("t_on"), c("__mine.t_off").alias("t_off"),
+        F.coalesce(c("__mine.group_limit"), F.lit(0)).alias("group_limit"),
+        c("__mine.g_on").alias("g_on"), c("__mine.g_off").alias("g_off"),
     )
 
 
@@ -208,14 +246,14 @@ def rate_backlog(pool: DataFrame, quotes: DataFrame, cfg: BillingConfig = DEFAUL
     )
     sms_cols = ["n_segments", "weight", "t_before", "g_before", "total_limit", "t_on", "t_off", "group_limit",
                 "g_on", "g_off"]
-    for c in sms_cols:
-        other = other.withColumn(c, F.lit(None).cast(sms.schema[c].dataType))
+    types = {f.name: f.dataType for f in sms.schema.fields}
+    other = other.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in sms_cols])
     records = sms.unionByName(other)
 
     valid = ranked_by_id(records.where(F.col("reason").isNull()), cfg.id_bucket_width)
-    valid = (valid.withColumn("batch", F.floor((F.col("rank") - 1) / F.lit(cfg.max_rec)).cast("int"))
-             .withColumn("position", (F.col("rank") - F.col("batch") * F.lit(cfg.max_rec)).cast("int"))
-             .drop("rank"))
+    batch = F.floor((F.col("rank") - 1) / F.lit(cfg.max_rec))
+    valid = valid.select(*records.columns, batch.cast("int").alias("batch"),
+                         (F.col("rank") - batch * F.lit(cfg.max_rec)).cast("int").alias("position"))
     return derive_backlog(snapshot, records, valid, cfg)
 
 
@@ -226,30 +264,7 @@ def derive_backlog(snapshot: DataFrame, records: DataFrame, valid: DataFrame,
     ``valid`` may be a materialised copy of ``rate_backlog(...).valid``: the
     derived frames then read that table instead of re-running the rating.
     """
-    is_sms = F.col("type") == F.lit(cfg.sms_type)
-    seg_rows = (valid.where(is_sms & (F.col("n_segments") > 0))
-                .withColumn("seg", F.explode(F.sequence(F.lit(1), F.col("n_segments").cast("int")))))
-    t = F.col("t_before") + F.col("weight") * F.col("seg")
-    g = F.col("g_before") + F.col("seg")
-    code, in_quota = _code(F.col("tag"), t, g, cfg)
-    seg_rows = (seg_rows.withColumn("t_pos", t).withColumn("g_pos", g)
-                .withColumn("code", code).withColumn("in_quota", in_quota))
-    segments = seg_rows.select("batch", "id", F.col("seg").cast("int").alias("seg"), "owner", "tag", "code",
-                               "in_quota", "t_pos", "g_pos", "total_limit", "group_limit", "starttime",
-                               "region", F.col("t_on").isNotNull().alias("has_total"))
-
-    sms_fields = seg_rows.select(
-        "batch", "id", F.col("seg").cast("int").alias("seg"),
-        C.export_fields({"duration": F.lit(0), "tag": F.col("code")}).alias("fields"))
-    other_fields = valid.where(~is_sms).select(
-        "batch", "id", F.lit(1).alias("seg"),
-        C.export_fields({"bn": C.strip_trunk_prefix(F.col("bn"), cfg)}).alias("fields"))
-    fields = sms_fields.unionByName(other_fields)
-    lines = fields.select("batch", "id", "seg", C.line_from_fields(F.col("fields")).alias("line"))
-
-    draws = _draws(valid.where(is_sms), cfg)
-    closing = closing_balances(snapshot, draws)
-    return RatedBacklog(cfg, snapshot, records, valid, segments, lines, closing, draws, fields)
+    return RatedBacklog(cfg, snapshot, records, valid)
 
 
 def _draws(sms_records: DataFrame, cfg: BillingConfig) -> DataFrame:

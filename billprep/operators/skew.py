@@ -87,6 +87,5 @@ def ranked_by_id(df: DataFrame, width: int, id_col: str = "id", rank_col: str =
         (F.sum("__n").over(Window.orderBy("__bucket")) - F.col("__n")).alias("__offset"),
     )
     within = Window.partitionBy("__bucket").orderBy(id_col)
-    return (b.join(offsets, "__bucket")
-            .withColumn(rank_col, F.col("__offset") + F.row_number().over(within))
-            .drop("__bucket", "__offset"))
+    return b.join(offsets, "__bucket").select(
+        *df.columns, (F.col("__offset") + F.row_number().over(within)).alias(rank_col))

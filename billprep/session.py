@@ -17,6 +17,14 @@ JOB_CONF = {
     "spark.sql.legacy.javaCharsets": "true",
 }
 
+# Settings fixed when the session starts.  Call-site capture for DataFrame
+# error messages costs several JVM round trips per column expression while
+# plans are built.
+STATIC_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "billprep", extra: dict | None = None) -> SparkSession:
@@ -25,7 +33,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     if master:
         b = b.master(master)
     conf = dict(JOB_CONF)
-    conf["spark.ui.enabled"] = "false"
+    conf.update(STATIC_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
