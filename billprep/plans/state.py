@@ -67,9 +67,14 @@ class BillingState:
             s.write(json.dumps(record, sort_keys=True).encode("utf-8"))
         fs.move(tmp, f"{path}/{name}")
 
-    def current(self, spark: SparkSession, table: str, initial: DataFrame) -> DataFrame:
-        """The latest committed version of ``pool`` or ``quotes``, else ``initial``."""
+    def current_path(self, table: str) -> str | None:
+        """Folder of the latest committed version of ``pool`` or ``quotes``, if any."""
         for r in reversed(self.commits()):
             if r.get(table):
-                return spark.read.schema(initial.schema).parquet(r[table])
-        return initial
+                return r[table]
+        return None
+
+    def current(self, spark: SparkSession, table: str, initial: DataFrame) -> DataFrame:
+        """The latest committed version of ``pool`` or ``quotes``, else ``initial``."""
+        path = self.current_path(table)
+        return spark.read.schema(initial.schema).parquet(path) if path else initial
