@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from billprep.operators.export_files import filesystem
 
 
+INITIAL = "@initial"
+
+
 @dataclass(frozen=True)
 class BillingState:
     """A folder holding the pool and quota history of one billing system."""
@@ -67,8 +70,13 @@ class BillingState:
             s.write(json.dumps(record, sort_keys=True).encode("utf-8"))
         fs.move(tmp, f"{path}/{name}")
 
-    def current_path(self, table: str) -> str | None:
-        """Folder of the latest committed version of ``pool`` or ``quotes``, if any."""
+    def current_path(self, table: str):
+        """The latest committed version of ``pool`` or ``quotes``, if any.
+
+        A version is one folder, or a list of parts: folders, or ``INITIAL``
+        for the table the state started from.  Staging only appends a part,
+        so it never rewrites the pool.
+        """
         for r in reversed(self.commits()):
             if r.get(table):
                 return r[table]
@@ -76,5 +84,17 @@ class BillingState:
 
     def current(self, spark: SparkSession, table: str, initial: DataFrame) -> DataFrame:
         """The latest committed version of ``pool`` or ``quotes``, else ``initial``."""
-        path = self.current_path(table)
-        return spark.read.schema(initial.schema).parquet(path) if path else initial
+        return self.frame(spark, self.current_path(table), initial)
+
+    @staticmethod
+    def frame(spark: SparkSession, version, initial: DataFrame) -> DataFrame:
+        """The rows of one committed version (see ``current_path``)."""
+        if not version:
+            return initial
+        parts = version if isinstance(version, list) else [version]
+        cols = initial.columns
+        frames = [initial if p == INITIAL else spark.read.parquet(p).select(*cols) for p in parts]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
