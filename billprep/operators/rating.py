@@ -250,11 +250,15 @@ def rate_backlog(pool: DataFrame, quotes: DataFrame, cfg: BillingConfig = DEFAUL
     other = other.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in sms_cols])
     records = sms.unionByName(other)
 
+    return derive_backlog(snapshot, records, assign_batches(records, cfg), cfg)
+
+
+def assign_batches(records: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Valid records with ``batch`` and ``position``: batches of ``max_rec`` records in id order."""
     valid = ranked_by_id(records.where(F.col("reason").isNull()), cfg.id_bucket_width)
     batch = F.floor((F.col("rank") - 1) / F.lit(cfg.max_rec))
-    valid = valid.select(*records.columns, batch.cast("int").alias("batch"),
-                         (F.col("rank") - batch * F.lit(cfg.max_rec)).cast("int").alias("position"))
-    return derive_backlog(snapshot, records, valid, cfg)
+    return valid.select(*records.columns, batch.cast("int").alias("batch"),
+                        (F.col("rank") - batch * F.lit(cfg.max_rec)).cast("int").alias("position"))
 
 
 def derive_backlog(snapshot: DataFrame, records: DataFrame, valid: DataFrame,
