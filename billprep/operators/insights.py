@@ -15,14 +15,17 @@ def sms_spam_sender_scoring(first_seen: DataFrame, un_data: DataFrame, quotes: D
                             cfg: BillingConfig = DEFAULT_CONFIG, threshold: float = 0.6) -> DataFrame:
     """Score SMS subscribers for bulk or spam behaviour before rating.
 
-    Features per subscriber over its SMS records: volume, segments per
-    message, distinct recipients per message, peak messages in one hour,
+    Features per subscriber over its SMS records: messages, segments,
+    distinct recipients, peak messages in one hour, recipients per message,
     the share of messages sent at night (00-06), and whether the number has
-    a directory entry and any quota row.  Each volume feature is scaled by
-    its 99th percentile over all senders (an approximate quantile, so the
-    scaling needs no global sort) and capped at 1; the score is the mean of
-    the scaled features and ranges over [0, 1].  Senders at or above
-    ``threshold`` are flagged for review.
+    a directory entry and any quota row.  The volume features (messages,
+    peak per hour, recipients) are scaled by their 99th percentile over all
+    senders (an approximate quantile, so the scaling needs no global sort)
+    and capped at 1; their mean is the volume score.  The behaviour score is
+    the mean of recipients per message, night share, no directory entry and
+    no quota.  ``score = volume * (0.5 + 0.5 * behaviour)`` lies in [0, 1]:
+    only senders with bulk volume can score high, and spam-like behaviour
+    raises them further.  Senders at or above ``threshold`` are flagged.
     """
     sms = first_seen.where(F.col("type") == F.lit(cfg.sms_type))
     hourly = (sms.groupBy("un", F.date_trunc("hour", "starttime").alias("__h"))
@@ -44,10 +47,13 @@ def sms_spam_sender_scoring(first_seen: DataFrame, un_data: DataFrame, quotes: D
     f = f.withColumn("recipients_per_sms", F.col("n_recipients") / F.col("n_sms"))
     scaled = ["n_sms", "peak_per_hour", "n_recipients"]
     p99 = f.agg(*[F.percentile_approx(c, 0.99, 10_000).alias(c) for c in scaled])
-    terms = [F.least(F.col(c) / F.greatest(p99.select(c).scalar(), F.lit(1)), F.lit(1.0)) for c in scaled]
-    terms += [F.col("recipients_per_sms"), F.col("night_share"),
-              F.when(F.col("in_directory"), 0.0).otherwise(1.0), F.when(F.col("has_quota"), 0.0).otherwise(1.0)]
-    score = sum(terms[1:], terms[0]) / F.lit(float(len(terms)))
+    volume_terms = [F.least(F.col(c) / F.greatest(p99.select(c).scalar(), F.lit(1)), F.lit(1.0)) for c in scaled]
+    behaviour_terms = [F.col("recipients_per_sms"), F.col("night_share"),
+                       F.when(F.col("in_directory"), 0.0).otherwise(1.0),
+                       F.when(F.col("has_quota"), 0.0).otherwise(1.0)]
+    volume = sum(volume_terms[1:], volume_terms[0]) / F.lit(float(len(volume_terms)))
+    behaviour = sum(behaviour_terms[1:], behaviour_terms[0]) / F.lit(float(len(behaviour_terms)))
+    score = volume * (F.lit(0.5) + F.lit(0.5) * behaviour)
     return f.withColumn("score", score).withColumn("flagged", F.col("score") >= F.lit(threshold))
 
 

@@ -71,3 +71,28 @@ def test_sample_is_reproducible_and_sized(spark):
     assert a == b
     assert abs(len(a) - 0.2 * n) <= 4 * math.sqrt(n * 0.2 * 0.8)
     assert set(a) <= {tuple(r) for r in lines.collect()}
+
+
+def test_spam_scores_flag_bulk_senders(spark):
+    s = jobs.sms_spam_sender_scoring(spark, _data()).collect()
+    assert all(0.0 <= r["score"] <= 1.0 for r in s)
+    top = max(s, key=lambda r: r["n_sms"])
+    assert top["flagged"]
+    assert not any(r["flagged"] for r in s if r["n_sms"] == 1)
+
+
+def test_forecast_is_the_seasonal_mean(spark):
+    import datetime as dt
+
+    d = _data()
+    f = {(r["region"], r["hour"]): r["forecast_segments"] for r in jobs.segment_volume_forecast(spark, d).collect()}
+    rows = (jobs._enriched_whole_span(jobs._tables(spark, d))
+            .where((F.col("type") == 7) & (F.col("starttime") > dt.datetime(2026, 3, 25))).collect())
+    want = {}
+    for r in rows:
+        key = (r["region"], dt.datetime(2026, 4, 1, r["starttime"].hour))
+        want[key] = want.get(key, 0) + max(r["duration"] or 0, 0) / 7.0
+    regions = {r["region"] for r in rows}
+    assert len(f) == 24 * len(regions)
+    for key, v in f.items():
+        assert abs(v - want.get(key, 0.0)) < 1e-9
