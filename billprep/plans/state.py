@@ -93,7 +93,10 @@ class BillingState:
             return initial
         parts = version if isinstance(version, list) else [version]
         cols = initial.columns
-        frames = [initial if p == INITIAL else spark.read.parquet(p).select(*cols) for p in parts]
+        # The schema is given, so a version that retention emptied (a folder
+        # without data files) reads as an empty table.
+        frames = [initial if p == INITIAL else spark.read.schema(initial.schema).parquet(p).select(*cols)
+                  for p in parts]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
