@@ -113,3 +113,14 @@ def test_matches_sequential_model(spark, records, limits, width, batch):
     assert all(got_closing[k] == limits[k] for k in got_closing if k not in want_closing)
     lines = rb.lines.count()
     assert lines == sum(max(n, 0) for _, _, n in records)
+
+
+def test_format_violations_name_the_fields(spark):
+    from billprep.operators.backlog_reports import export_line_format_violations
+
+    # Made-up called numbers holding the separator and a line break.
+    pool = [pool_row(1, type=1, bn="555;1"), pool_row(2, type=1, bn="556\r\n"), pool_row(3, type=1, bn="557")]
+    rb = _rate(spark, pool, [])
+    got = {r["id"]: (r["seg"], r["field_count"], list(r["bad_fields"]))
+           for r in export_line_format_violations(rb).collect()}
+    assert got == {1: (1, 20, ["bn"]), 2: (1, 19, ["bn"])}
