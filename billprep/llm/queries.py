@@ -7,10 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billprep.llm.common import hash_percent
+from billprep.llm.embedding_dedup import embedding_groups
 from billprep.llm.exact_dedup import DigestIndex
+from billprep.llm.language_id import identify_languages, train_language_model
+from billprep.llm.ngram_scoring import score_texts, train_ngrams
 from billprep.llm.packing import pack_documents
 from billprep.llm.simhash_dedup import simhash_groups
+from billprep.llm.site_quality import fit_classifier, score_quality
 from billprep.llm.substring_dedup import remove_repeated_passages
+from billprep.llm.toxicity import learn_lexicon, score_toxicity
 from billprep.session import new_run_dir
 
 
@@ -41,3 +47,49 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(_documents(spark, data_dir), tokenizer, length=2048, keep_ids=False)
+
+
+def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, with its source as the site and the source's part in one language as the section."""
+    docs = _documents(spark, data_dir)
+    weights = fit_classifier(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return score_quality(docs, weights, host_col="source", path_col="lang")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids is held out from learning."""
+    docs = _documents(spark, data_dir)
+    held_out = hash_percent("doc_id", 3) == 1
+    lexicon = learn_lexicon(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the ids is held out from learning."""
+    docs = _documents(spark, data_dir)
+    held_out = hash_percent("doc_id", 5) == 0
+    found = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    return embedding_groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.95)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of the ids is held out from counting."""
+    docs = _documents(spark, data_dir)
+    held_out = hash_percent("doc_id", 7) == 2
+    model, words = train_ngrams(docs.where(~held_out))
+    return score_texts(docs, model, words).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    from billprep.llm.segmentation import sample_segmentations
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sample_segmentations(_documents(spark, data_dir), model, samples=2)
