@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -20,11 +22,22 @@ TYPES = [pa.binary() if " binary" in f else pa.int64() for f in PIECE.split(", "
 ID_BYTES = 4
 
 
+SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def _parted(word: bytes) -> tuple[bytes, bytes]:
+    """A word and the signs after its last letter; tokenizers that cut words from signs encode them apart."""
+    stem = word.rstrip(SIGNS)
+    if stem == word or not stem.decode("utf-8", "replace")[-1:].isalpha():
+        return word, b""
+    return stem, word[len(stem):]
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers, with a memory of words seen.
 
-    Fits tokenizers that cut at white space first, so that a text's ids are
-    its words' ids in a row.
+    Fits lower-casing tokenizers that cut at white space and between letters
+    and signs first, so that a text's ids are its words' ids in a row.
     """
 
     def __init__(self, tokenizer_file: str, max_words: int = 1_000_000) -> None:
@@ -34,20 +47,45 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        new = [w for w in set(chain.from_iterable(split)) if w not in self.known]
-        if len(self.known) + len(new) > self.max_words:
-            self.known.clear()
-            new = list(set(chain.from_iterable(split)))
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Encode words of letters alone as one text; the ids that end a word tell them apart."""
+        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        cuts = ((np.flatnonzero(self.ends[ids]) + 1) * ID_BYTES).tolist()
+        if len(cuts) == len(words) and cuts[-1] == len(ids) * ID_BYTES:
+            data = ids.tobytes()
+            self.known.update(zip(words, [data[a:b] for a, b in zip([0, *cuts], cuts)]))
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {w: part for w in words if w[-1] in SIGNS and (part := _parted(w))[1]}
+        new = (words - parts.keys()).union(chain.from_iterable(parts.values())) - self.known.keys()
+        letters = [w for w in new if w.decode("utf-8", "replace").isalpha()]
+        for k in range(0, len(letters), 5000):
+            self._learn_letters(letters[k:k + 5000])
+        new = [w for w in new if w not in self.known]
+        for k in range(0, len(new), 5000):
+            part = new[k:k + 5000]
             found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
             for w, e in zip(part, found):
-                self.known[w] = b"".join([i.to_bytes(ID_BYTES, "little") for i in e.ids])
+                self.known[w] = array("I", e.ids).tobytes()
+        for w, (stem, signs) in parts.items():
+            self.known[w] = self.known[stem] + self.known[signs]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        # Special tokens are told by their case, so texts that may hold one keep theirs.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        words = set(chain.from_iterable(split))
+        new = words - self.known.keys()
+        if new:
+            if len(self.known) + len(new) > self.max_words:
+                self.known.clear()
+                new = words
+            self._learn(new)
         ids = self.known.__getitem__
-        return [b"".join(map(ids, words)) for words in split]
+        return [b"".join(map(ids, text)) for text in split]
 
 
 _encoders: dict[str, WordEncoder] = {}
