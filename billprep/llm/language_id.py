@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,18 +95,27 @@ class LanguageModel:
         letters = sum(scripts.values()) if scripts else np.zeros(len(col))
         self.candidates = {s: k >= SCRIPT_SHARE * letters for s, k in scripts.items()}
 
-    def score(self, word: str) -> tuple[np.ndarray, int, bool]:
-        """Score per language, number of letters, and whether any language uses the word's script."""
-        script = script_of(word)
-        zero = np.zeros(len(self.languages), np.float32)
-        if script is None:
-            return zero, 0, False
-        letters = sum(map(str.isalpha, word))
-        allowed = self.candidates.get(script)
-        if allowed is None or not allowed.any():
-            return zero, letters, False
-        rows = [self.row.get(g, len(self.row)) for g in grams(word)]
-        return np.where(allowed, self.log_p[rows].sum(axis=0), np.float32(RULED_OUT)), letters, True
+    def score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores per language, and the letters of each word: all, and those of a script some language uses."""
+        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        letters, rows, first, scored = np.zeros((len(words), 2), np.int64), [], [], []
+        other = len(self.row)
+        for i, word in enumerate(words):
+            script = script_of(word)
+            if script is None:
+                continue
+            letters[i, 0] = len(word) if word.isalpha() else sum(map(str.isalpha, word))
+            allowed = self.candidates.get(script)
+            if allowed is None or not allowed.any():
+                continue
+            letters[i, 1] = letters[i, 0]
+            scores[i, ~allowed] = RULED_OUT
+            first.append(len(rows))
+            scored.append(i)
+            rows += [self.row.get(g, other) for g in grams(word)]
+        if scored:
+            scores[scored] += np.add.reduceat(self.log_p[rows], first, axis=0)
+        return scores, letters
 
 
 def train_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
@@ -118,39 +128,66 @@ def train_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str
     return LanguageModel([tuple(r) for r in frequent.select("lang", "kind", "item", "n").collect()])
 
 
-class _WordScores(dict):
-    """Row number of each word seen, with its scores in growing arrays."""
+class _WordScores:
+    """The words seen by one worker and their scores."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self.model = model
-        self.scores = np.zeros((1024, len(model.languages)), np.float32)
-        self.letters = np.zeros((1024, 2), np.int64)  # all letters, letters in a known script
-
-    def __missing__(self, word: str) -> int:
-        i = len(self)
-        if i == len(self.scores):
-            self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
-            self.letters = np.concatenate((self.letters, np.zeros_like(self.letters)))
-        self.scores[i], n, known = self.model.score(word)
-        self.letters[i] = n, n * known
-        self[word] = i
-        return i
+        self.model, self.row = model, {}
+        self.scores = np.zeros((0, len(model.languages)), np.float32)
+        self.letters = np.zeros((0, 2), np.int64)
+
+    def rows(self, texts: list[list[str]], total: int) -> np.ndarray:
+        """The row of every word of the texts; new words are scored together."""
+        seen = set(chain.from_iterable(texts))
+        new = list(seen - self.row.keys())
+        if len(self.row) + len(new) > WORDS_KEPT:
+            self.__init__(self.model)
+            new = list(seen)
+        scores, letters = self.model.score(new)
+        self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
+        self.scores = np.concatenate((self.scores, scores))
+        self.letters = np.concatenate((self.letters, letters))
+        return np.fromiter(map(self.row.__getitem__, chain.from_iterable(texts)), np.int64, total)
+
+
+def single_language(scores: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The language that scores best over each text, and whether no change from it can pay.
+
+    A change pays only if another language gains more than the penalty over
+    some run of words, which the running sums of the gains tell.
+    """
+    doc = np.repeat(np.arange(len(counts)), counts)
+    total = np.stack([np.bincount(doc, s, len(counts)) for s in scores.T], axis=1)
+    best = total.argmax(axis=1)
+    sure = np.ones(len(counts), bool)
+    own = scores[np.arange(len(scores)), best[doc]].astype(float)
+    for s in scores.T:
+        gain = np.cumsum(s - own)
+        before = np.concatenate(([0.0], gain[:-1]))
+        # Each text lies below all texts before it, so that the running minimum starts anew.
+        apart = doc * (2.0 * np.abs(gain).max(initial=0) + 1)
+        lowest = np.minimum.accumulate(before - apart) + apart
+        sure[doc[gain - lowest > penalty - 1e-3]] = False
+    return best, sure
 
 
 def best_labels(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """The best language of every word of several texts, each change costing ``penalty``.
 
     ``scores`` holds the texts' words one after another, ``counts`` the words
-    per text.  All texts advance together, word by word.
+    per text.  Texts in which a change of language cannot pay are done at once;
+    the others advance together, word by word.
     """
     first = np.cumsum(counts) - counts
+    best, sure = single_language(scores, counts, penalty)
+    labels = np.repeat(best, counts).astype(np.int16)
+    first, counts = first[~sure], counts[~sure]
     order = np.argsort(-counts, kind="stable")
     alive = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")
     first = first[order]
     came = np.empty(scores.shape, np.int16)  # language of the word before, on the best way here
     own = np.arange(scores.shape[1], dtype=np.int16)
     value = np.zeros((len(counts), scores.shape[1]), np.float32)
-    labels = np.empty(len(scores), np.int16)
     for t, n in enumerate(alive.tolist()):
         at, v = first[:n] + t, value[:n]
         top = v.argmax(axis=1)
@@ -188,15 +225,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        words, names = None, shared.value.languages
+        words, names = _WordScores(shared.value), shared.value.languages
         for b in batches:
             texts = texts_of(b)
             for i, j in text_blocks(texts):
-                if words is None or len(words) > WORDS_KEPT:
-                    words = _WordScores(shared.value)
                 split = [t.decode("utf-8", "replace").lower().split() for t in texts[i:j]]
                 counts = np.fromiter(map(len, split), np.int64, j - i)
-                index = np.fromiter((words[w] for text in split for w in text), np.int64, int(counts.sum()))
+                index = words.rows(split, int(counts.sum()))
                 doc = np.repeat(np.arange(j - i), counts)
                 lang, score, spans = ["und"] * (j - i), np.zeros(j - i), [[] for _ in range(j - i)]
                 if names and len(index):
