@@ -151,3 +151,8 @@ def hour_slice(ts: Column, as_of: Column) -> Column:
     """
     seconds = F.timestamp_diff("SECOND", ts, as_of)
     return F.floor(seconds / F.lit(3600)).cast("int")
+
+
+def hour_start(ts: Column) -> Column:
+    """The full hour of a wall-clock time, whatever the session's time zone."""
+    return (ts - F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))).cast("timestamp_ntz")

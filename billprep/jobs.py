@@ -23,7 +23,7 @@ from billprep.operators import pool as P
 from billprep.operators import rating as R
 from billprep.operators import replay as RP
 from billprep.operators import usage as U
-from billprep.plans.cycle import CycleStopped, list_published, run_cycle
+from billprep.plans.cycle import CycleStopped, list_published, publish_committed, run_cycle
 from billprep.plans.state import BillingState
 from billprep.session import new_run_dir
 from billprep.sources.ingest import ingest_cdr, read_raw_cdr
@@ -373,7 +373,7 @@ def approx_top_called_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sms_spam_sender_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk or spam behaviour score per SMS subscriber."""
+    """Bulk or spam behaviour score per SMS sender."""
     t = _tables(spark, data_dir)
     return I.sms_spam_sender_scoring(_first_seen(t), t.un_data, t.quotes)
 
@@ -417,7 +417,7 @@ def republish_batch_files(spark: SparkSession, data_dir: str, cfg: BillingConfig
     state = _state(spark, "republish")
     tables = _tables(spark, data_dir)
     run_cycle(spark, tables, state, cfg, stage=False, clean=False)
-    run_cycle(spark, tables, state, cfg, stage=False, clean=False)
+    publish_committed(state, again=True)
     files = [{k: v for k, v in f.items() if k != "bytes"} for f in list_published(state)]
     return spark.createDataFrame(files, "file_name string, folder string, n_lines long")
 

@@ -26,7 +26,7 @@ def _pos_sum(c):
 def sms_volume_by_hour_region(enriched: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hourly SMS records and segments per region."""
     return (enriched.where(F.col("type") == F.lit(cfg.sms_type))
-            .groupBy(F.date_trunc("hour", "starttime").cast("timestamp_ntz").alias("hour"), "region")
+            .groupBy(C.hour_start(F.col("starttime")).alias("hour"), "region")
             .agg(F.count(F.lit(1)).alias("n_sms"), _pos_sum("duration").alias("n_segments")))
 
 

@@ -53,11 +53,23 @@ class BillingState:
                     records.append(json.loads(s.read().decode("utf-8")))
         return records
 
-    def committed(self, cycle_id: str) -> dict | None:
-        for r in self.commits():
-            if r["cycle_id"] == cycle_id:
-                return r
-        return None
+    def committed(self, cycle_id: str) -> list[dict]:
+        """The records of one cycle; its steps may have been committed one by one."""
+        return [r for r in self.commits() if r["cycle_id"] == cycle_id]
+
+    def _marker(self, record: dict) -> str:
+        return f"{self.root}/published/{record['attempt'].rsplit('/', 1)[-1]}"
+
+    def is_published(self, record: dict) -> bool:
+        fs, path = filesystem(self._marker(record))
+        return fs.get_file_info(path).type != pafs.FileType.NotFound
+
+    def mark_published(self, record: dict) -> None:
+        """Remember that all files of a cycle have reached the output folders once."""
+        fs, path = filesystem(self._marker(record))
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with fs.open_output_stream(path):
+            pass
 
     def commit(self, record: dict) -> None:
         """Write the commit record atomically (temporary name, then move)."""

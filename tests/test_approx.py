@@ -79,6 +79,7 @@ def test_spam_scores_flag_bulk_senders(spark):
     top = max(s, key=lambda r: r["n_sms"])
     assert top["flagged"]
     assert not any(r["flagged"] for r in s if r["n_sms"] == 1)
+    assert any(r["sender"].isalpha() for r in s)  # named senders are scored, not those they write to
 
 
 def test_forecast_is_the_seasonal_mean(spark):
@@ -87,11 +88,13 @@ def test_forecast_is_the_seasonal_mean(spark):
     d = _data()
     f = {(r["region"], r["hour"]): r["forecast_segments"] for r in jobs.segment_volume_forecast(spark, d).collect()}
     rows = (jobs._enriched_whole_span(jobs._tables(spark, d))
-            .where((F.col("type") == 7) & (F.col("starttime") > dt.datetime(2026, 3, 25))).collect())
+            .where((F.col("type") == 7) & (F.col("starttime") <= dt.datetime(2026, 4, 1))).collect())
+    age = lambda r: (dt.datetime(2026, 4, 1) - r["starttime"]).total_seconds() // 86400
+    total = sum(0.5 ** (k / 7) for k in range(int(max(map(age, rows))) + 1))
     want = {}
     for r in rows:
         key = (r["region"], dt.datetime(2026, 4, 1, r["starttime"].hour))
-        want[key] = want.get(key, 0) + max(r["duration"] or 0, 0) / 7.0
+        want[key] = want.get(key, 0) + max(r["duration"] or 0, 0) * 0.5 ** (age(r) / 7) / total
     regions = {r["region"] for r in rows}
     assert len(f) == 24 * len(regions)
     for key, v in f.items():
