@@ -219,6 +219,11 @@ def handler_export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.handler_export_summary(_first_seen(t), _eligible_whole_span(t), t.resourcehandlers)
 
 
+def handler_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per handler, percentiles of the delay between start and load time, to tune the look-back window."""
+    return A.handler_latency_profile(_tables(spark, data_dir).cdr)
+
+
 def answer_rate_by_handler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of billable results per handler."""
     return A.answer_rate_by_handler(_first_seen(_tables(spark, data_dir)))

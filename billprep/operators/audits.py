@@ -300,3 +300,19 @@ SELECT un, count(*) AS n_rows, min(starttime) AS first_start, max(starttime) AS
 FROM e WHERE type IS NOT NULL AND type <> 6 AND NOT EXISTS (SELECT 1 FROM p WHERE p.phone = e.un)
 GROUP BY un
 """
+
+
+def handler_latency_profile(cdr: DataFrame) -> DataFrame:
+    """Per handler, percentiles of the seconds between start and first arrival of its records.
+
+    Each id counts with the rows loaded first; where these differ in handler
+    or start, each distinct pair counts once.  Records dated ahead of their
+    arrival have a negative delay.
+    """
+    first = Window.partitionBy("id").orderBy("loaded_at")
+    rows = (cdr.select("id", "handlerid", "starttime", "loaded_at").withColumn("__r", F.rank().over(first))
+            .where("__r = 1").drop("__r").distinct())
+    delay = rows.select("handlerid", F.timestamp_diff("SECOND", F.col("starttime"), F.col("loaded_at")).alias("delay"))
+    shares = [F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY delay)").cast("long").alias(f"p{p}")
+              for p in (50, 90, 95, 99)]
+    return delay.groupBy("handlerid").agg(F.count("*").alias("n_records"), *shares)
