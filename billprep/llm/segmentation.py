@@ -14,9 +14,10 @@ from billprep.llm.common import map_text, mixed, text_blocks, texts_of, utf8
 
 # No piece holds a line break beside other characters, or a space after a letter, so texts fall into units.
 UNITS = re.compile(r" *[^ \n]+| +|\n")
-# Lattice edges that one worker remembers, about 100 MB.
-EDGES_KEPT = 4_000_000
+# Lattice edges that one worker remembers, about 130 MB.
+EDGES_KEPT = 8_000_000
 ID_BYTES = 4
+CODE_BITS = 21  # of a Unicode character
 
 
 class Lattice:
@@ -34,65 +35,101 @@ class Lattice:
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
         usable = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        weight = {i: float(r + 2) ** -sharpness for r, i in enumerate(sorted(usable, key=lambda i: -model.get_score(i)))}
-        self.pieces = {model.id_to_piece(i).replace("▁", " "): ((i,), weight[i]) for i in usable}
-        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.rare = min(weight.values())
-        self.longest = max(map(len, self.pieces))
+        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        # The pieces as a tree of characters: a node and a character lead to the next node.
+        steps, piece, log_weight = {}, {0: -1}, {0: 0.0}
+        for rank, i in enumerate(sorted(usable, key=lambda i: -model.get_score(i))):
+            node = 0
+            for ch in model.id_to_piece(i).replace("▁", " "):
+                node = steps.setdefault(node << CODE_BITS | ord(ch), len(steps) + 1)
+                piece.setdefault(node, -1)
+                log_weight.setdefault(node, 0.0)
+            piece[node], log_weight[node] = i, -sharpness * np.log(rank + 2)
+        self.steps = np.array(sorted(steps), np.int64)
+        self.reached = np.array([steps[k] for k in self.steps.tolist()], np.int64)
+        self.piece_at = np.array([piece[k] for k in range(len(piece))], np.int32)
+        self.weight_at = np.array([log_weight[k] for k in range(len(piece))])
+        self.rarest = float(self.weight_at.min())
         self.clear()
 
     def clear(self) -> None:
         self.root: dict[str, int] = {}
-        self.spelled: dict[tuple[int, ...], int] = {}
-        self.first, self.size = [], []  # per place: its edges
-        self.p, self.next, self.piece = [], [], []  # per edge: probability, next place or -1, row in ``spelled``
-        self.arrays = None
-
-    def add(self, unit: str) -> int:
-        n, place = len(unit), {len(unit): -1}
-        total = [0.0] * n + [1.0]
-        for i in range(n - 1, -1, -1):
-            edges = []
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                found = self.pieces.get(unit[i:j])
-                if found is None and j == i + 1:
-                    found = tuple(self.bytes[b] for b in unit[i].encode()), self.rare
-                if found is not None:
-                    edges.append((found[1] * total[j], j, found[0]))
-            edges.sort(key=lambda e: (-e[0], e[1]))
-            total[i] = sum(e[0] for e in edges)
-            place[i] = len(self.first)
-            self.first.append(len(self.p))
-            self.size.append(len(edges))
-            for w, j, ids in edges:
-                self.p.append(w / total[i])
-                self.next.append(place[j])
-                self.piece.append(self.spelled.setdefault(ids, len(self.spelled)))
-            if total[i] < 1e-200:  # long units: only ratios matter
-                for j in range(i, min(n, i + self.longest) + 1):
-                    total[j] *= 1e200
-        self.arrays = None
-        self.root[unit] = place[0]
-        return place[0]
+        # Per place: its first edge and their number.  Per edge: probability, next place or -1, and piece,
+        # where ``~code`` is a character spelled in bytes.
+        self.tables = tuple(np.empty(0, kind) for kind in (np.int64, np.int64, float, np.int32, np.int32))
+
+    def _edges(self, codes: np.ndarray, left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pieces of 1, 2, ... characters: where they start, their log-weights and ids."""
+        found, at, node = [], np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        while len(at):
+            key = node << CODE_BITS | codes[at + len(found)]
+            step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            on = self.steps[step] == key
+            start, node = at[on], self.reached[step[on]]
+            whole = self.piece_at[node] >= 0
+            level = start[whole], self.weight_at[node[whole]], self.piece_at[node[whole]]
+            if not found:
+                spelled = np.ones(len(codes), bool)
+                spelled[level[0]] = False
+                spelled = np.flatnonzero(spelled)
+                rare = spelled, np.full(len(spelled), self.rarest), ~codes[spelled]
+                level = tuple(np.concatenate(x) for x in zip(level, rare))
+            found.append(level)
+            more = left[start] > len(found)
+            at, node = start[more], node[more]
+        return found
+
+    def add(self, units: list[str]) -> None:
+        """Build the lattices of new units, all together from their ends."""
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").astype(np.int64)
+        n, ends = len(codes), np.cumsum(sizes)
+        left = np.repeat(ends, sizes) - np.arange(n)
+        order = np.argsort(left, kind="stable")
+        place = np.empty(n, np.int64)  # places are numbered by their distance from the end
+        place[order] = np.arange(n)
+        levels = self._edges(codes, left)
+        count = np.zeros(n, np.int64)
+        for start, *_ in levels:
+            count[place[start]] += 1
+        first = np.cumsum(count) - count
+        free, total_edges = first.copy(), int(count.sum())
+        weight, following, piece = np.empty(total_edges), np.empty(total_edges, np.int64), np.empty(total_edges, np.int32)
+        for length in range(len(levels), 0, -1):  # long pieces, mostly the likely ones, come first
+            start, log_weight, ids = levels[length - 1]
+            slot = free[place[start]]
+            free[place[start]] += 1
+            weight[slot], piece[slot] = log_weight, ids
+            following[slot] = np.where(left[start] > length, place[np.minimum(start + length, n - 1)], n)
+        total = np.zeros(n + 1)
+        bounds = np.cumsum(np.bincount(left)).tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            x, y = first[a], first[b - 1] + count[b - 1]
+            w, begin = weight[x:y] + total[following[x:y]], first[a:b] - x
+            top = np.maximum.reduceat(w, begin)
+            sums = np.add.reduceat(np.exp(w - np.repeat(top, count[a:b])), begin)
+            total[a:b] = top + np.log(sums)
+            weight[x:y] = np.exp(w - np.repeat(total[a:b], count[a:b]))
+        places, edges = len(self.tables[0]), len(self.tables[2])
+        following = np.where(following < n, following + places, -1).astype(np.int32)
+        self.tables = tuple(np.concatenate(x) for x in zip(self.tables, (first + edges, count, weight, following, piece)))
+        self.root.update(zip(units, (place[ends - sizes] + places).tolist()))
 
     def places(self, units: list[str]) -> np.ndarray:
-        known = self.root
-        return np.fromiter((known[u] if u in known else self.add(u) for u in units), np.int64, len(units))
-
-    def tables(self) -> tuple[np.ndarray, ...]:
-        if self.arrays is None:
-            columns = (self.first, int), (self.size, int), (self.p, float), (self.next, int), (self.piece, int)
-            self.arrays = tuple(np.array(x, kind) for x, kind in columns)
-        return self.arrays
+        """The first place of every unit."""
+        if new := list(dict.fromkeys(u for u in units if u not in self.root)):
+            self.add(new)
+        return np.fromiter(map(self.root.__getitem__, units), np.int64, len(units))
 
     def ids(self, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces in a row, and how many each has."""
-        spelled = list(self.spelled)
-        size = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        flat = np.fromiter((i for ids in spelled for i in ids), "<u4", int(size.sum()))
-        n = size[piece]
-        within = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-        return flat[np.repeat((np.cumsum(size) - size)[piece], n) + within], n
+        spelled = piece < 0
+        code = ~piece[spelled]
+        n = np.ones(len(piece), np.int64)
+        n[spelled] += (code >= 0x80).astype(int) + (code >= 0x800) + (code >= 0x10000)
+        out = np.repeat(piece, n).astype("<u4")
+        out[np.repeat(spelled, n)] = self.bytes[np.frombuffer("".join(map(chr, code.tolist())).encode(), np.uint8)]
+        return out, n
 
 
 def _uniform(seed: np.ndarray, purpose: int, *counters) -> np.ndarray:
@@ -158,11 +195,11 @@ def sample_texts(lattice: Lattice, texts: list[str], seed: np.ndarray, samples:
     that leave the way there; the highest bound is followed next.
     """
     split = [UNITS.findall(f" {t}") if t else [] for t in texts]
-    if len(lattice.p) > EDGES_KEPT:
+    if len(lattice.tables[2]) > EDGES_KEPT:
         lattice.clear()
     counts = np.fromiter(map(len, split), np.int64, len(split))
     roots = lattice.places([u for units in split for u in units])
-    tables, doc, unit = lattice.tables(), np.repeat(np.arange(len(texts)), counts), np.arange(len(roots))
+    tables, doc, unit = lattice.tables, np.repeat(np.arange(len(texts)), counts), np.arange(len(roots))
     first = np.cumsum(counts) - counts
     top = -np.log(-np.log(_uniform(seed, 0)))
     draws = _walk(tables, doc, unit, roots, first, seed, 0)

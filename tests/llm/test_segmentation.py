@@ -5,23 +5,29 @@ import os
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from billprep.llm.segmentation import Lattice, decode_segmentations, sample_segmentations, sample_texts
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def every_segmentation(lattice, text):
+def every_segmentation(sharpness, text):
     """All ways to cut a text, with their probabilities."""
-    weights = {}
+    model = SentencePieceProcessor(model_file=MODEL)
+    usable = [i for i in range(model.vocab_size())
+              if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    ranked = sorted(usable, key=lambda i: -model.get_score(i))
+    pieces = {model.id_to_piece(i).replace("▁", " "): ((i,), (r + 2) ** -sharpness) for r, i in enumerate(ranked)}
+    rarest, weights = (len(ranked) + 1) ** -sharpness, {}
 
     def cut(rest, ids, weight):
         if not rest:
             weights[ids] = weight
         for n in range(1, len(rest) + 1):
-            piece = lattice.pieces.get(rest[:n])
+            piece = pieces.get(rest[:n])
             if piece is None and n == 1:
-                piece = tuple(lattice.bytes[b] for b in rest[0].encode()), lattice.rare
+                piece = tuple(model.piece_to_id(f"<0x{b:02X}>") for b in rest[0].encode()), rarest
             if piece:
                 cut(rest[n:], ids + piece[0], weight * piece[1])
 
@@ -41,7 +47,7 @@ def drawn(lattice, text, seeds, samples):
 
 def test_draws_follow_the_weights_without_replacement():
     lattice = Lattice(MODEL, 0.3)
-    expected = every_segmentation(lattice, "an at\no")
+    expected = every_segmentation(0.3, "an at\no")
     n = 40_000
     out, _ = drawn(lattice, "an at\no", np.random.default_rng(1).integers(0, 2**63, n), 2)
     pairs = {}
@@ -53,10 +59,10 @@ def test_draws_follow_the_weights_without_replacement():
         assert abs(pairs.get((a, b), 0) - n * p) < 5 * np.sqrt(n * p) + 3
 
 
-def test_all_segmentations_when_there_are_few():
-    lattice = Lattice(MODEL, 1.0)
-    expected = every_segmentation(lattice, "the")
-    out, threshold = drawn(lattice, "the", [1, 2, 3], 50)
+@pytest.mark.parametrize("text", ["the", "a\U00013000é"])
+def test_all_segmentations_when_there_are_few(text):
+    expected = every_segmentation(1.0, text)
+    out, threshold = drawn(Lattice(MODEL, 1.0), text, [1, 2, 3], 50)
     assert all({ids for ids, _ in rows} == set(expected) and len(rows) == len(expected) for rows in out)
     assert (threshold == -np.inf).all()
 
