@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -27,24 +28,52 @@ WORDS_KEPT = 500_000
 RULED_OUT = -1000.0
 
 
-def script_of(word: str) -> str | None:
-    """The script of the word's first letter; None without letters."""
-    for ch in word:
-        if ch.isalpha():
-            code = ord(ch)
-            return next((name for name, a, b in SCRIPTS if a <= code <= b), "other")
-    return None
+SCRIPT_NAMES = [*dict.fromkeys(name for name, *_ in SCRIPTS), "other"]
+CODE_BITS = 21  # of a Unicode character
 
 
-def grams(word: str) -> list[str]:
-    """Sequences of three letters, with the word's ends marked."""
-    letters = "".join(ch if ch.isalpha() or ch == "'" else " " for ch in word).strip()
-    marked = f" {letters} "
-    return [marked[i:i + 3] for i in range(len(marked) - 2)]
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """Of every Unicode character: whether it is a letter, and the number of its script."""
+    letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    script = np.full(0x110000, len(SCRIPT_NAMES) - 1, np.int8)
+    for name, first, last in SCRIPTS:
+        script[first:last + 1] = SCRIPT_NAMES.index(name)
+    return letter, script
+
+
+def letter_sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Letters and script of each word, and its sequences of three letters: their number, and all in a row.
+
+    The script is that of the first letter, -1 without letters.  A sequence
+    stands around each character from the first letter or apostrophe to the
+    last; the word's ends and other characters in it count as spaces.
+    """
+    letter, script = _characters()
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+    ends, is_letter = np.cumsum(sizes), letter[codes]
+    sums = np.concatenate(([0], np.cumsum(is_letter)))
+    letters = sums[ends] - sums[ends - sizes]
+    scripts, n = np.full(len(words), -1), np.zeros(len(words), np.int64)
+    some = np.flatnonzero(letters)
+    if not len(some):
+        return letters, scripts, n, np.empty(0, np.int64)
+    scripts[some] = script[codes[np.flatnonzero(is_letter)[sums[(ends - sizes)[some]]]]]
+    kept = is_letter | (codes == ord("'"))
+    places, codes = np.flatnonzero(kept), np.where(kept, codes, ord(" "))
+    first = places[np.searchsorted(places, (ends - sizes)[some])]
+    last = places[np.searchsorted(places, ends[some]) - 1]
+    n[some] = last - first + 1
+    stop = np.cumsum(n[some])
+    at = np.arange(stop[-1]) + np.repeat(first - stop + n[some], n[some])
+    before, after = codes[at - 1], codes[np.minimum(at + 1, len(codes) - 1)]
+    before[stop - n[some]] = after[stop - 1] = ord(" ")
+    return letters, scripts, n, (before << CODE_BITS | codes[at]) << CODE_BITS | after
 
 
 def gram_counts(labelled: DataFrame) -> DataFrame:
-    """``lang, kind, item, n``: letter sequences and scripts of the labelled texts, counted per task first."""
+    """``lang, kind, item, n``: letter sequences and scripts of the labelled texts, by number, counted per task first."""
 
     def run(batches):
         words: dict[str, Counter] = defaultdict(Counter)
@@ -52,17 +81,16 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         def counted():
             rows = []
             for lang, seen in words.items():
-                found, scripts = Counter(), Counter()
-                for w, n in seen.items():
-                    if script := script_of(w):
-                        scripts[script] += n
-                        for g in grams(w):
-                            found[g] += n
-                rows += [(lang, "gram", g, n) for g, n in found.items()]
-                rows += [(lang, "script", s, n) for s, n in scripts.items()]
+                times = np.fromiter(seen.values(), np.int64, len(seen))
+                _, scripts, n, sequences = letter_sequences(list(seen))
+                for kind, items, k in (("gram", sequences, np.repeat(times, n)),
+                                       ("script", scripts[scripts >= 0], times[scripts >= 0])):
+                    found, which = np.unique(items, return_inverse=True)
+                    total = np.bincount(which, k, len(found)).astype(np.int64)
+                    rows += [(lang, kind, i, t) for i, t in zip(found.tolist(), total.tolist())]
             words.clear()
             columns = zip(*rows) if rows else [[]] * 4
-            types = (pa.string(), pa.string(), pa.string(), pa.int64())
+            types = (pa.string(), pa.string(), pa.int64(), pa.int64())
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                               ["lang", "kind", "item", "n"])
 
@@ -73,49 +101,41 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
                 yield counted()
         yield counted()
 
-    found = map_text(labelled, run, "lang string, kind string, item string, n long")
+    found = map_text(labelled, run, "lang string, kind string, item long, n long")
     return found.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
 
 
 class LanguageModel:
     """Log-probabilities of letter sequences per language and the languages of each script."""
 
-    def __init__(self, counts: list[tuple[str, str, str, int]]) -> None:
+    def __init__(self, counts: list[tuple[str, str, int, int]]) -> None:
         self.languages = sorted({lang for lang, *_ in counts})
         col = {lang: i for i, lang in enumerate(self.languages)}
-        self.row = {g: i for i, g in enumerate(sorted({item for _, kind, item, _ in counts if kind == "gram"}))}
-        n = np.zeros((len(self.row) + 1, len(col)))
-        scripts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(col)))
+        self.known = np.array(sorted({item for _, kind, item, _ in counts if kind == "gram"}), np.int64)
+        row = {g: i for i, g in enumerate(self.known.tolist())}
+        n = np.zeros((len(row) + 1, len(col)))
+        scripts = np.zeros((len(SCRIPT_NAMES) + 1, len(col)))  # the last row stands for words without letters
         for lang, kind, item, k in counts:
             if kind == "gram":
-                n[self.row[item], col[lang]] += k
+                n[row[item], col[lang]] += k
             else:
-                scripts[item][col[lang]] += k
+                scripts[item, col[lang]] += k
         self.log_p = np.log((n + 0.5) / (n.sum(axis=0) + 0.5 * len(n))).astype(np.float32)
-        letters = sum(scripts.values()) if scripts else np.zeros(len(col))
-        self.candidates = {s: k >= SCRIPT_SHARE * letters for s, k in scripts.items()}
+        self.candidates = (scripts > 0).any(axis=1)[:, None] & (scripts >= SCRIPT_SHARE * scripts.sum(axis=0))
 
     def score(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Scores per language, and the letters of each word: all, and those of a script some language uses."""
-        scores = np.zeros((len(words), len(self.languages)), np.float32)
-        letters, rows, first, scored = np.zeros((len(words), 2), np.int64), [], [], []
-        other = len(self.row)
-        for i, word in enumerate(words):
-            script = script_of(word)
-            if script is None:
-                continue
-            letters[i, 0] = len(word) if word.isalpha() else sum(map(str.isalpha, word))
-            allowed = self.candidates.get(script)
-            if allowed is None or not allowed.any():
-                continue
-            letters[i, 1] = letters[i, 0]
-            scores[i, ~allowed] = RULED_OUT
-            first.append(len(rows))
-            scored.append(i)
-            rows += [self.row.get(g, other) for g in grams(word)]
-        if scored:
-            scores[scored] += np.add.reduceat(self.log_p[rows], first, axis=0)
-        return scores, letters
+        letters, scripts, n, sequences = letter_sequences(words)
+        allowed = self.candidates[scripts]
+        usable = allowed.any(axis=1)
+        scores = np.where(allowed | ~usable[:, None], np.float32(0), np.float32(RULED_OUT))
+        if usable.any():
+            sequences = sequences[np.repeat(usable, n)]
+            row = np.searchsorted(self.known, sequences)
+            row[self.known[np.minimum(row, len(self.known) - 1)] != sequences] = len(self.known)
+            n = n[usable]
+            scores[usable] += np.add.reduceat(self.log_p[row], np.cumsum(n) - n, axis=0)
+        return scores, np.stack((letters, np.where(usable, letters, 0)), axis=1)
 
 
 def train_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
