@@ -14,8 +14,10 @@ from billprep.llm.common import map_text, mixed, text_blocks, texts_of, utf8
 
 # No piece holds a line break beside other characters, or a space after a letter, so texts fall into units.
 UNITS = re.compile(r" *[^ \n]+| +|\n")
-# Lattice edges that one worker remembers, about 130 MB.
-EDGES_KEPT = 8_000_000
+# Lattice edges that one worker remembers, about 100 MB.
+EDGES_KEPT = 4_000_000
+# Bytes of text sampled together; a longer text is sampled alone.
+BLOCK_BYTES = 1_000_000
 ID_BYTES = 4
 CODE_BITS = 21  # of a Unicode character
 
@@ -55,8 +57,8 @@ class Lattice:
     def clear(self) -> None:
         self.root: dict[str, int] = {}
         # Per place: its first edge and their number.  Per edge: probability, next place or -1, and piece,
-        # where ``~code`` is a character spelled in bytes.
-        self.tables = tuple(np.empty(0, kind) for kind in (np.int64, np.int64, float, np.int32, np.int32))
+        # where ``~code`` is a character spelled in bytes, and the probability up to this edge, 2 at the last.
+        self.tables = tuple(np.empty(0, kind) for kind in (np.int64, np.int64, float, np.int32, np.int32, float))
 
     def _edges(self, codes: np.ndarray, left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The pieces of 1, 2, ... characters: where they start, their log-weights and ids."""
@@ -110,14 +112,21 @@ class Lattice:
             sums = np.add.reduceat(np.exp(w - np.repeat(top, count[a:b])), begin)
             total[a:b] = top + np.log(sums)
             weight[x:y] = np.exp(w - np.repeat(total[a:b], count[a:b]))
+        up_to, at = weight.copy(), first[count > 1] + 1
+        last = first + count - 1
+        stop = last[count > 1]
+        while len(at):
+            up_to[at] += up_to[at - 1]
+            at, stop = at[at < stop] + 1, stop[at < stop]
+        up_to[last] = 2
         places, edges = len(self.tables[0]), len(self.tables[2])
         following = np.where(following < n, following + places, -1).astype(np.int32)
-        self.tables = tuple(np.concatenate(x) for x in zip(self.tables, (first + edges, count, weight, following, piece)))
+        self.tables = tuple(np.concatenate(x) for x in zip(self.tables, (first + edges, count, weight, following, piece, up_to)))
         self.root.update(zip(units, (place[ends - sizes] + places).tolist()))
 
     def places(self, units: list[str]) -> np.ndarray:
         """The first place of every unit."""
-        if new := list(dict.fromkeys(u for u in units if u not in self.root)):
+        if new := list(set(units).difference(self.root)):
             self.add(new)
         return np.fromiter(map(self.root.__getitem__, units), np.int64, len(units))
 
@@ -158,8 +167,11 @@ def _walk(tables, doc, unit, place, first, seed, sample: int) -> list[np.ndarray
     """Draw pieces from each given place to the end of its unit: text, unit, place and edge of every draw."""
     rows, step = [], 0
     while len(place):
-        none = np.zeros(len(place), np.int64)
-        edge = _choose(tables, place, _uniform(seed[doc], 1, unit - first[doc], step, sample), none, none)
+        u, edge = _uniform(seed[doc], 1, unit - first[doc], step, sample), tables[0][place]
+        beyond = np.flatnonzero(u >= tables[5][edge])
+        while len(beyond):
+            edge[beyond] += 1
+            beyond = beyond[u[beyond] >= tables[5][edge[beyond]]]
         rows.append((doc, unit, place, edge))
         on = tables[3][edge] >= 0
         doc, unit, place, step = doc[on], unit[on], tables[3][edge[on]], step + 1
@@ -269,7 +281,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_col: str = "doc_id
         lattice = _lattices[model_file, sharpness]
         for b in batches:
             texts = texts_of(b)
-            for i, j in text_blocks(texts):
+            for i, j in text_blocks(texts, BLOCK_BYTES):
                 keys = [xxhash.xxh64_intdigest(str(k).encode()) for k in b.column(1).slice(i, j - i).to_pylist()]
                 plain = [t.decode("utf-8", "replace") for t in texts[i:j]]
                 *found, threshold = sample_texts(lattice, plain, np.array(keys, np.uint64), samples)
