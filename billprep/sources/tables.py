@@ -7,7 +7,7 @@ the Parquet scan as pushed filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +41,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class BillingTables:
-    """The five inputs of a billing cycle as DataFrames."""
+    """The five inputs of a billing cycle as DataFrames, and outside quota top-ups where there are any."""
 
     cdr: DataFrame
     resourcehandlers: DataFrame
     un_data: DataFrame
     quotes: DataFrame
     pool: DataFrame
+    quota_topups: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "BillingTables":
         return cls(**{n: read_table(spark, data_dir, n) for n in TABLE_SCHEMAS})
 
     def with_(self, **changes) -> "BillingTables":
-        values = {n: getattr(self, n) for n in TABLE_SCHEMAS}
-        values.update(changes)
-        return BillingTables(**values)
+        return replace(self, **changes)
