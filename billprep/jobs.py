@@ -9,6 +9,8 @@ retention) write below a fresh folder under the session's
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ from billprep.operators import replay as RP
 from billprep.operators import usage as U
 from billprep.plans.cycle import CycleStopped, list_published, publish_committed, run_cycle
 from billprep.plans.state import BillingState
+from billprep.plans.topup_effect import topup_effect
 from billprep.session import new_run_dir
 from billprep.sources.ingest import ingest_cdr, read_raw_cdr
-from billprep.sources.tables import BillingTables
+from billprep.sources.tables import BillingTables, read_table
 
 WHOLE_SPAN_HOURS = 720
 
@@ -159,6 +162,13 @@ def stage_new_cdrs(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFA
     return res.staged
 
 
+def quota_topup_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotas topped up between two half-month cycles, and the SMS segments whose code changed by that."""
+    t = _tables(spark, data_dir)
+    t = t.with_(pool=spark.createDataFrame([], t.pool.schema), quota_topups=read_table(spark, data_dir, "quota_topups"))
+    return topup_effect(t, dt.datetime(2026, 3, 17), dt.datetime(2026, 4, 1), lookback_hours=360)
+
+
 def new_rows_per_slice(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """New pool rows of one stage cycle per hourly slice, zeros included."""
     t = _tables(spark, data_dir)
