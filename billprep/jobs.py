@@ -25,8 +25,10 @@ from billprep.operators import pool as P
 from billprep.operators import rating as R
 from billprep.operators import replay as RP
 from billprep.operators import usage as U
+from billprep.plans import late_recovery
 from billprep.plans.cycle import CycleStopped, list_published, publish_committed, run_cycle
 from billprep.plans.state import BillingState
+from billprep.plans.strict_export import strict_export
 from billprep.plans.topup_effect import topup_effect
 from billprep.session import new_run_dir
 from billprep.sources.ingest import ingest_cdr, read_raw_cdr
@@ -68,8 +70,8 @@ def extract_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_span_pool_rows(t: BillingTables, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Enriched rows of the whole span (720-hour look-back), as pending pool rows."""
-    elig = E.eligible_cdrs(t.cdr, t.resourcehandlers, cfg, lookback_hours=WHOLE_SPAN_HOURS)
+    """Enriched rows of the whole span (720-hour look-back), as pending pool rows without detail columns."""
+    elig = _eligible_whole_span(t, cfg)
     hot = t.cdr.where(E.in_window(F.col("starttime"), cfg.as_of, WHOLE_SPAN_HOURS)).select("un")
     return N.enrich_cdrs(elig, t.un_data, cfg, hot_source=hot).withColumn("exp", F.lit(0).cast("int"))
 
@@ -145,13 +147,25 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segments_by_tariff_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """SMS segments per tariff code and region when the whole span is staged and rated in one pass."""
-    t = _tables(spark, data_dir)
+    rb = _whole_span_backlog(_tables(spark, data_dir))
+    return rb.segments.groupBy("region", "code").agg(F.count(F.lit(1)).alias("segments"))
+
+
+def _whole_span_backlog(t: BillingTables) -> R.RatedBacklog:
     # The rating plan reads its input several times (SMS and other rows,
     # range aggregates, the join back); a reliable checkpoint in the shared
     # checkpoint folder keeps it from re-running the enrichment each time.
-    rows = whole_span_pool_rows(t).checkpoint()
-    rb = R.rate_backlog(rows, t.quotes)
-    return rb.segments.groupBy("region", "code").agg(F.count(F.lit(1)).alias("segments"))
+    return R.rate_backlog(whole_span_pool_rows(t).checkpoint(), t.quotes)
+
+
+def tariff_code_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily SMS segments per tariff code over the whole span, to watch how fast quotas run out."""
+    return B.tariff_code_mix_by_day(_whole_span_backlog(_tables(spark, data_dir)))
+
+
+def pending_rejects_by_reason_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending rows that cannot be exported, by reason and age: what stays in the pool for ever."""
+    return B.pending_rejects_by_reason_age(_backlog(spark, data_dir), DEFAULT_CONFIG.as_of)
 
 
 # Cycle steps with side effects.
@@ -182,6 +196,16 @@ def rate_and_export_batches(spark: SparkSession, data_dir: str, cfg: BillingConf
     return res.lines.select("batch", "id", "seg", "line")
 
 
+def strict_export_run(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Export the pending backlog up to the first batch with a bad record, and name that record."""
+    return strict_export(spark, _tables(spark, data_dir), _state(spark, "strict-export"), cfg)
+
+
+def recover_late_cdrs(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stage billable CDRs that arrived too late for every look-back window; returns the new pool rows."""
+    return late_recovery.recover_late_cdrs(spark, _tables(spark, data_dir), _state(spark, "late"), cfg, WHOLE_SPAN_HOURS)
+
+
 def clean_exported_pool(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Apply retention to the pool; returns the remaining rows."""
     res = run_cycle(spark, _tables(spark, data_dir), _state(spark, "clean"), cfg, stage=False, export=False)
@@ -196,11 +220,11 @@ def run_billing_cycle(spark: SparkSession, data_dir: str, cfg: BillingConfig = D
 # Feed and reference audits.
 
 def _first_seen(t: BillingTables) -> DataFrame:
-    return E.first_seen_versions(t.cdr)
+    return E.first_seen_versions(E.without_detail(t.cdr))
 
 
 def _eligible_whole_span(t: BillingTables, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
-    return E.eligible_cdrs(t.cdr, t.resourcehandlers, cfg, lookback_hours=WHOLE_SPAN_HOURS)
+    return E.eligible_cdrs(E.without_detail(t.cdr), t.resourcehandlers, cfg, lookback_hours=WHOLE_SPAN_HOURS)
 
 
 def late_cdr_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,12 +309,12 @@ def corporate_account_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts between signalling source and destination addresses."""
-    return U.endpoint_traffic_matrix(_first_seen(_tables(spark, data_dir)))
+    return U.endpoint_traffic_matrix(first_seen_versions(spark, data_dir))
 
 
 def busiest_destination_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 busiest destination endpoints."""
-    return U.busiest_destination_endpoints(_first_seen(_tables(spark, data_dir)))
+    return U.busiest_destination_endpoints(first_seen_versions(spark, data_dir))
 
 
 def negative_net_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:

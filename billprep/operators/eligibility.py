@@ -13,7 +13,19 @@ from billprep.schemas import CDR_COLUMNS
 
 # Columns that order the versions of one id: the earliest load wins, and the
 # remaining columns only make ties between different versions deterministic.
-_VERSION_ORDER = ["loaded_at"] + [c for c in CDR_COLUMNS if c not in ("id", "loaded_at")]
+# Those that few reports read come last, see ``without_detail``.
+DETAIL_COLUMNS = ["subtype", "ivrdur", "recdur", "sid", "log"]
+_VERSION_ORDER = ["loaded_at"] + [c for c in CDR_COLUMNS if c not in ("id", "loaded_at", *DETAIL_COLUMNS)] + DETAIL_COLUMNS
+
+
+def without_detail(cdr: DataFrame) -> DataFrame:
+    """The feed with NULL in its detail columns, so that scans and shuffles leave them out.
+
+    They are the last to break ties between versions, so the chosen versions
+    agree in all other columns with those of the whole feed.
+    """
+    return cdr.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name in DETAIL_COLUMNS else f.name
+                        for f in cdr.schema.fields])
 
 
 def ts_lit(value: dt.datetime) -> Column:
@@ -72,12 +84,17 @@ def eligible_cdrs(cdr: DataFrame, resourcehandlers: DataFrame, cfg: BillingConfi
     handler table is tiny and broadcast after a size check; the version
     choice shuffles once on ``id``.
     """
+    return first_versions(eligible_rows(cdr, resourcehandlers, cfg, as_of, lookback_hours)).select(*CDR_COLUMNS)
+
+
+def eligible_rows(cdr: DataFrame, resourcehandlers: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG,
+                  as_of: dt.datetime | None = None, lookback_hours: int | None = None) -> DataFrame:
+    """Every version of the CDRs that ``eligible_cdrs`` chooses from."""
     as_of = as_of or cfg.as_of
     hours = lookback_hours if lookback_hours is not None else cfg.lookback_hours
     handlers = broadcast_if_small(enabled_handlers(resourcehandlers))
-    rows = (cdr.where(in_window(F.col("starttime"), as_of, hours) & billable_result(cfg))
+    return (cdr.where(in_window(F.col("starttime"), as_of, hours) & billable_result(cfg))
             .join(handlers, F.col("handlerid") == F.col("handler_id"), "left_semi"))
-    return first_versions(rows).select(*CDR_COLUMNS)
 
 
 def first_seen_versions(cdr: DataFrame) -> DataFrame:

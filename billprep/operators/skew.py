@@ -54,14 +54,15 @@ def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
     side get a salt in ``[0, salts)`` from a hash of ``salt_from``; the hot
     keys' rows on the small side are replicated once per salt.  Other keys
     keep salt 0 and are not replicated, so the small side grows by at most
-    ``salts`` rows per hot key.  Hot keys are counted in ``hot_source``
+    ``salts`` rows per hot key.  Rows without a key match nothing and are
+    spread over all partitions.  Hot keys are counted in ``hot_source``
     (same key column name; by default ``big`` itself).
     """
     source = hot_source if hot_source is not None else big
     hot = F.broadcast(hot_keys(source, big_key, fraction).withColumn("__hot", F.lit(True)))
     big_s = (big.join(hot.withColumnRenamed(big_key, "__hk"), F.col(big_key) == F.col("__hk"), "left")
-             .withColumn("__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(salt_from), F.lit(salts)))
-                         .otherwise(F.lit(0)).cast("int"))
+             .withColumn("__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(salt_from), F.lit(salts)).cast("int"))
+                         .when(F.col(big_key).isNull(), F.hash(salt_from)).otherwise(F.lit(0)))
              .drop("__hk", "__hot"))
     small_s = (small.join(hot.withColumnRenamed(big_key, "__hk"), F.col(small_key) == F.col("__hk"), "left")
                .withColumn("__salt", F.explode(F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1)))

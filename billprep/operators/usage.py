@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billprep.config import DEFAULT_CONFIG, BillingConfig
@@ -235,14 +235,19 @@ FROM pool GROUP BY 1
 AGE_BUCKETS = (("<1h", 0), ("1-6h", 1), ("6-24h", 6), ("24-72h", 24), (">=72h", 72))
 
 
-def pending_backlog_age(pool: DataFrame, as_of: dt.datetime, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Pending pool rows by age bucket."""
-    age = F.timestamp_diff("SECOND", F.col("starttime"), ts_lit(as_of))
+def age_bucket(starttime: Column, as_of: dt.datetime) -> Column:
+    """Label of the age at ``as_of``; lower bounds belong to their bucket."""
+    age = F.timestamp_diff("SECOND", starttime, ts_lit(as_of))
     bucket = F.when(age < 0, F.lit("future"))
     for (label, lo), nxt in zip(AGE_BUCKETS, list(AGE_BUCKETS[1:]) + [None]):
         cond = age < F.lit(nxt[1] * 3600) if nxt else F.lit(True)
         bucket = bucket.when(cond, F.lit(label))
-    return (pool.where(F.col("exp") == 0).groupBy(bucket.alias("bucket"))
+    return bucket
+
+
+def pending_backlog_age(pool: DataFrame, as_of: dt.datetime, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pending pool rows by age bucket."""
+    return (pool.where(F.col("exp") == 0).groupBy(age_bucket(F.col("starttime"), as_of).alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("type") == F.lit(cfg.sms_type)).alias("n_sms"),
                  F.min("starttime").alias("oldest_starttime")))
 

@@ -14,6 +14,8 @@ from billprep.operators import rating as R
 from billprep.operators import replay as RP
 from billprep.operators import usage as U
 from billprep.plans import cycle as CY
+from billprep.plans.late_recovery import RECOVER_LATE_CDRS_SQL
+from billprep.plans.strict_export import STRICT_EXPORT_SQL
 from billprep.sources import ingest as IN
 from billprep.streaming import monitors as SM
 from billprep.streaming import staging as SS
@@ -38,6 +40,10 @@ CASES = {
     "stage_new_cdrs": (jobs.stage_new_cdrs, P.STAGE_NEW_CDRS_SQL),
     "new_rows_per_slice": (jobs.new_rows_per_slice, P.NEW_ROWS_PER_SLICE_SQL),
     "clean_exported_pool": (jobs.clean_exported_pool, P.CLEAN_EXPORTED_POOL_SQL),
+    "strict_export_run": (jobs.strict_export_run, STRICT_EXPORT_SQL),
+    "recover_late_cdrs": (jobs.recover_late_cdrs, RECOVER_LATE_CDRS_SQL),
+    "tariff_code_mix_by_day": (jobs.tariff_code_mix_by_day, B.TARIFF_CODE_MIX_BY_DAY_SQL),
+    "pending_rejects_by_reason_age": (jobs.pending_rejects_by_reason_age, B.PENDING_REJECTS_BY_REASON_AGE_SQL),
     "run_billing_cycle": (jobs.run_billing_cycle, CY.RUN_BILLING_CYCLE_SQL),
     "backfill_history_staging": (jobs.backfill_history_staging, P.BACKFILL_HISTORY_STAGING_SQL),
     "ingest_cdr_files": (jobs.ingest_cdr_files, IN.INGEST_CDR_FILES_SQL),
