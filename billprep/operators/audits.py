@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from billprep.config import DEFAULT_CONFIG, BillingConfig
 from billprep.operators.eligibility import (
-    _ORDER_SQL, _VERSION_ORDER, ELIGIBLE_CDRS_WHOLE_SPAN_SQL, FIRST_SEEN_VERSIONS_SQL, first_versions,
-    handler_flags, ts_lit,
+    _ORDER_SQL, ELIGIBLE_CDRS_WHOLE_SPAN_SQL, FIRST_SEEN_VERSIONS_SQL, first_versions, handler_flags, ts_lit,
 )
+from billprep.operators.skew import broadcast_if_small
 from billprep.schemas import CDR_COLUMNS
 
 _VALUE_COLUMNS = [c for c in CDR_COLUMNS if c not in ("id", "loaded_at")]
@@ -152,7 +152,7 @@ def handler_export_summary(first_seen: DataFrame, eligible: DataFrame, resourceh
     span_start = span_start or as_of - dt.timedelta(hours=720)
     rows = first_seen.where((F.col("starttime") > ts_lit(span_start)) & (F.col("starttime") <= ts_lit(as_of)))
     flags = handler_flags(resourcehandlers).withColumnRenamed("id", "__hid")
-    j = rows.join(F.broadcast(flags), F.col("handlerid") == F.col("__hid"), "left")
+    j = rows.join(broadcast_if_small(flags),F.col("handlerid") == F.col("__hid"), "left")
     enabled = F.coalesce(F.col("enabled"), F.lit(False))
     failed = enabled & (F.col("handlerid") != F.lit(cfg.exempt_handler)) & \
         ~F.coalesce(F.col("result") == F.lit(cfg.billable_result), F.lit(False))
