@@ -15,6 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from billprep.session import new_run_dir
+
+# ``monotonically_increasing_id`` counts rows below this bit and partitions above it.
+_PARTITION_BITS = 33
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
@@ -90,3 +96,27 @@ def ranked_by_id(df: DataFrame, width: int, id_col: str = "id", rank_col: str =
     within = Window.partitionBy("__bucket").orderBy(id_col)
     return b.join(offsets, "__bucket").select(
         *df.columns, (F.col("__offset") + F.row_number().over(within)).alias(rank_col))
+
+
+def in_order(df: DataFrame, *by: str | Column, place_col: str = "place") -> DataFrame:
+    """Write ``df`` sorted by ``by`` and return it with every row's 1-based position in that order.
+
+    Spark samples the values to cut them into ranges of about equal size, sorts
+    each range in its own task and counts it; the counts of earlier ranges are
+    added to the position within a range.  Gaps between the values do not matter,
+    and only one number per partition reaches the driver.  Rows that tie stand in
+    any order.  The result is a written table, so positions stay as they are.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "in-order")
+    (df.repartitionByRange(*by).sortWithinPartitions(*by)
+     .select("*", F.monotonically_increasing_id().alias(place_col)).write.parquet(path))
+    rows = spark.read.schema(T.StructType([*df.schema, T.StructField(place_col, T.LongType())])).parquet(path)
+    part = F.shiftright(place_col, _PARTITION_BITS)
+    sizes = dict(rows.groupBy(part.cast("int")).count().collect())
+    before, total = [], 0
+    for p in range(max(sizes, default=0) + 1):
+        before.append(total)
+        total += sizes.get(p, 0)
+    index = F.col(place_col).bitwiseAND((1 << _PARTITION_BITS) - 1)
+    return rows.select(*df.columns, (F.get(F.lit(before), part.cast("int")) + index + 1).cast("long").alias(place_col))
