@@ -18,6 +18,7 @@ from billprep.llm.simhash_dedup import simhash_groups
 from billprep.llm.site_quality import fit_classifier, score_quality
 from billprep.llm.substring_dedup import remove_repeated_passages
 from billprep.llm.toxicity import learn_lexicon, score_toxicity
+from billprep.llm.whitening import whiten_embeddings
 from billprep.session import new_run_dir
 
 
@@ -92,3 +93,12 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sample_segmentations(_documents(spark, data_dir), model, samples=2)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their first four principal components, each scaled to variance 1.
+
+    ``deviation`` is null where it exceeds the range of a long.
+    """
+    found = whiten_embeddings(spark.read.parquet(f"{data_dir}/embeddings.parquet"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
