@@ -38,8 +38,8 @@ class BillingConfig:
     trunk_prefix: str = "8"
     trunk_min_len: int = 11
     composite_sep: str = ":::"
-    # Width, in ids, of the id ranges used to split hot keys and to rank the
-    # backlog without a single-partition window.
+    # Records, in id order, that are ranked and summed together: a hot key or the
+    # whole backlog is split into ranges of this many.
     id_bucket_width: int = 1 << 20
     # Fraction of rows above which a join key is treated as hot and salted.
     hot_key_fraction: float = 0.001

@@ -26,7 +26,7 @@ from billprep.operators import rating as R
 from billprep.operators import replay as RP
 from billprep.operators import usage as U
 from billprep.plans import late_recovery
-from billprep.plans.cycle import CycleStopped, list_published, publish_committed, run_cycle
+from billprep.plans.cycle import CycleStopped, publish_committed, published_files, run_cycle
 from billprep.plans.state import BillingState
 from billprep.plans.strict_export import strict_export
 from billprep.plans.topup_effect import topup_effect
@@ -456,9 +456,8 @@ def republish_batch_files(spark: SparkSession, data_dir: str, cfg: BillingConfig
     state = _state(spark, "republish")
     tables = _tables(spark, data_dir)
     run_cycle(spark, tables, state, cfg, stage=False, clean=False)
-    publish_committed(state, again=True)
-    files = [{k: v for k, v in f.items() if k != "bytes"} for f in list_published(state)]
-    return spark.createDataFrame(files, "file_name string, folder string, n_lines long")
+    publish_committed(spark, state, again=True)
+    return published_files(spark, state)
 
 
 def resume_after_failure(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG,

@@ -13,12 +13,16 @@ order:
   with the opening group limit.
 
 The running sums are computed at record grain, not segment grain, and in two
-levels so that a bulk sender never lands in one task: records are grouped by
-``(owner, tag, id range)``; offsets of earlier ranges come from a window over
-that small aggregate (where the quota lookups also happen, at key grain);
-the aggregate joins back to the records on ``(owner, id range)`` and a window
-inside each range finishes the sums.  Segments are expanded only at the end,
-with a narrow ``explode``.
+levels so that a bulk sender never lands in one task.  The backlog is first
+written in id order with every record's position; ranges of equally many
+positions are summed by ``(owner, tag, range)``, offsets of earlier ranges come
+from a window over that small aggregate (where the quota lookups also happen,
+at key grain), and a window inside each range finishes the sums.  How ids
+spread does not matter.  Segments are expanded only at the end, with a narrow
+``explode``.
+
+A backlog may be cut into scopes, such as the cycles of a billing period.  Each
+scope then has its own limits, sums and batches.
 """
 
 from __future__ import annotations
@@ -31,8 +35,9 @@ from pyspark.sql import functions as F
 from billprep.config import DEFAULT_CONFIG, BillingConfig
 from billprep.functions import columns as C
 from billprep.operators.enrich import ENRICH_CDRS_WHOLE_SPAN_SQL
-from billprep.operators.skew import id_bucket, ranked_by_id
+from billprep.operators.skew import in_order, position_ranges, ranked
 from billprep.schemas import POOL_RECORD_COLUMNS
+from billprep.session import new_run_dir
 
 
 def quota_snapshot(quotes: DataFrame) -> DataFrame:
@@ -70,10 +75,10 @@ def _positive(n: Column) -> Column:
 
 
 class RatedBacklog:
-    """Every result of rating one pending backlog, as lazy DataFrames.
+    """Every result of rating one pending backlog.
 
     ``records``   every pending row with ``reason`` (NULL when valid) and, for
-                  valid SMS, the inputs of the closed-form rule;
+                  valid SMS, the inputs of the closed-form rule; a written table;
     ``valid``     valid rows with ``batch`` and ``position``;
     ``segments``  one row per SMS segment with its code;
     ``fields``    the 19 field texts of every export line;
@@ -81,12 +86,18 @@ class RatedBacklog:
     ``draws``     units drawn per quota key, for keys that were drawn on;
     ``closing``   closing balance of every ok quota key.
 
-    The derived frames are built on first use, so a caller that only needs
-    the records pays no planning time for the rest.
+    With scopes, their columns stand before ``batch``.  The derived frames are
+    built on first use, so a caller that only needs the records pays no
+    planning time for the rest.
     """
 
-    def __init__(self, cfg: BillingConfig, snapshot: DataFrame, records: DataFrame, valid: DataFrame):
-        self.cfg, self.snapshot, self.records, self.valid = cfg, snapshot, records, valid
+    def __init__(self, cfg: BillingConfig, snapshot: DataFrame, records: DataFrame, scope: tuple[str, ...] = ()):
+        self.cfg, self.snapshot, self.records = cfg, snapshot, records
+        self.batch_cols = (*scope, "batch")
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return assign_batches(self.records, self.cfg, self.batch_cols[:-1])
 
     @property
     def _is_sms(self) -> Column:
@@ -105,23 +116,23 @@ class RatedBacklog:
     @cached_property
     def segments(self) -> DataFrame:
         return self._seg_rows.select(
-            "batch", "id", F.col("seg").cast("int").alias("seg"), "owner", "tag", "code", "in_quota", "t_pos",
+            *self.batch_cols, "id", F.col("seg").cast("int").alias("seg"), "owner", "tag", "code", "in_quota", "t_pos",
             "g_pos", "total_limit", "group_limit", "starttime", "region",
             F.col("t_on").isNotNull().alias("has_total"))
 
     @cached_property
     def fields(self) -> DataFrame:
         sms_fields = self._seg_rows.select(
-            "batch", "id", F.col("seg").cast("int").alias("seg"),
+            *self.batch_cols, "id", F.col("seg").cast("int").alias("seg"),
             C.export_fields(sql={"duration": "0", "tag": "code"}).alias("fields"))
         other_fields = self.valid.where(~self._is_sms).select(
-            "batch", "id", F.lit(1).alias("seg"),
+            *self.batch_cols, "id", F.lit(1).alias("seg"),
             C.export_fields(sql={"bn": C.strip_trunk_prefix_sql("bn", self.cfg)}).alias("fields"))
         return sms_fields.unionByName(other_fields)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.fields.select("batch", "id", "seg", C.line_from_fields(F.col("fields")).alias("line"))
+        return self.fields.select(*self.batch_cols, "id", "seg", C.line_from_fields(F.col("fields")).alias("line"))
 
     @cached_property
     def draws(self) -> DataFrame:
@@ -137,77 +148,87 @@ class RatedBacklog:
 
     @property
     def manifest(self) -> DataFrame:
-        return batch_manifest(self.valid, self.cfg)
+        return batch_manifest(self.valid, self.cfg, self.batch_cols)
 
 
 def _either_status(status: str) -> Column:
     return (F.col("g_status") == status) | (F.col("t_status") == status)
 
 
-def _sms_rating_inputs(sms: DataFrame, snapshot: DataFrame, cfg: BillingConfig) -> DataFrame:
+def _sms_rating_inputs(sms: DataFrame, limits: DataFrame, cfg: BillingConfig, scope: tuple[str, ...] = ()) -> DataFrame:
     """Attach rejection reasons and running-sum offsets to SMS records.
 
-    Written as few wide ``select`` steps as possible: each DataFrame step is
-    analysed eagerly, so long ``withColumn`` chains on a large plan cost
-    planning time.
+    ``sms`` has every record's ``place`` in order of scope and id.  Written as
+    few wide ``select`` steps as possible: each DataFrame step is analysed
+    eagerly, so long ``withColumn`` chains on a large plan cost planning time.
     """
     total = cfg.total_group
     c = F.col
     is_total = c("tag").eqNullSafe(F.lit(total))
     sms = sms.select(
-        *POOL_RECORD_COLUMNS,
+        *scope, *POOL_RECORD_COLUMNS, "place",
         C.quota_owner(c("bn"), c("un"), cfg).alias("owner"),
-        id_bucket(c("id"), cfg.id_bucket_width).alias("__bucket"),
+        position_ranges(c("place"), cfg.id_bucket_width).alias("__bucket"),
         _positive(c("duration")).cast("long").alias("__n"),
         F.when(is_total, F.lit(2)).otherwise(F.lit(1)).cast("long").alias("__w"),
         F.when(c("bn").isNull(), "null_bn").when(c("duration").isNull(), "null_segments").alias("__basic"))
 
-    # Range aggregates: one row per (owner, tag, id range).
+    # Range aggregates: one row per (owner, tag, range).
     ranges = (sms.where(c("__basic").isNull())
-              .groupBy("owner", "tag", "__bucket")
+              .groupBy(*scope, "owner", "tag", "__bucket")
               .agg(F.sum("__n").alias("__cnt"), F.sum(c("__n") * c("__w")).alias("__wsum")))
 
     # Quota lookups at key grain.
-    grp = snapshot.select(c("un").alias("__gu"), c("group_id").alias("__gg"),
-                          c("quota_limit").alias("group_limit"), c("on_limit").alias("g_on"),
-                          c("off_limit").alias("g_off"), c("status").alias("g_status"))
-    tot = snapshot.where(c("group_id") == F.lit(total)).select(
-        c("un").alias("__tu"), c("quota_limit").alias("total_limit"), c("on_limit").alias("t_on"),
+    def renamed(prefix):
+        return [c(k).alias(f"__{prefix}{k}") for k in scope]
+
+    def same(left, right):
+        """Equality of the scope columns under two prefixes."""
+        out = F.lit(True)
+        for k in scope:
+            out = out & (c(f"{left}{k}") == c(f"{right}{k}"))
+        return out
+
+    grp = limits.select(*renamed("g"), c("un").alias("__gu"), c("group_id").alias("__gg"),
+                        c("quota_limit").alias("group_limit"), c("on_limit").alias("g_on"),
+                        c("off_limit").alias("g_off"), c("status").alias("g_status"))
+    tot = limits.where(c("group_id") == F.lit(total)).select(
+        *renamed("t"), c("un").alias("__tu"), c("quota_limit").alias("total_limit"), c("on_limit").alias("t_on"),
         c("off_limit").alias("t_off"), c("status").alias("t_status"))
-    keys = (ranges.select(c("owner").alias("__ko"), c("tag").alias("__kt")).distinct()
-            .join(grp, (c("__ko") == c("__gu")) & (c("__kt") == c("__gg")), "left")
-            .join(tot, c("__ko") == c("__tu"), "left"))
+    keys = (ranges.select(*renamed("k"), c("owner").alias("__ko"), c("tag").alias("__kt")).distinct()
+            .join(grp, (c("__ko") == c("__gu")) & (c("__kt") == c("__gg")) & same("__k", "__g"), "left")
+            .join(tot, (c("__ko") == c("__tu")) & same("__k", "__t"), "left"))
     quota_reason = (F.when(_either_status("duplicate"), "ambiguous_quota")
                     .when(_either_status("null_field"), "null_quota_field"))
     ok = quota_reason.isNull()
-    by_tag = Window.partitionBy("owner", "tag").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    r = ranges.join(keys, c("owner").eqNullSafe(c("__ko")) & c("tag").eqNullSafe(c("__kt"))).select(
-        "owner", "tag", "__bucket", quota_reason.alias("__quota_reason"),
+    by_tag = Window.partitionBy(*scope, "owner", "tag").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    r = ranges.join(keys, c("owner").eqNullSafe(c("__ko")) & c("tag").eqNullSafe(c("__kt")) & same("", "__k")).select(
+        *scope, "owner", "tag", "__bucket", quota_reason.alias("__quota_reason"),
         "group_limit", "g_on", "g_off", "total_limit", "t_on", "t_off",
         F.when(ok, c("__wsum")).otherwise(F.lit(0)).alias("__wsum"),
         F.coalesce(F.sum(F.when(ok, c("__cnt")).otherwise(F.lit(0))).over(by_tag), F.lit(0)).alias("__g_off"))
-    per_range = (r.groupBy(c("owner").alias("__po"), c("__bucket").alias("__pb"))
+    per_range = (r.groupBy(*renamed("p"), c("owner").alias("__po"), c("__bucket").alias("__pb"))
                  .agg(F.sum("__wsum").alias("__range_w"),
                       F.collect_list(F.struct("tag", "__quota_reason", "__g_off", "group_limit", "g_on",
                                               "g_off", "total_limit", "t_on", "t_off")).alias("__tags")))
-    per_range = per_range.select(
-        "__po", "__pb", "__tags",
-        F.coalesce(F.sum("__range_w").over(Window.partitionBy("__po").orderBy("__pb")
-                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__t_off"))
+    earlier = (Window.partitionBy(*(f"__p{k}" for k in scope), "__po").orderBy("__pb")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    per_range = per_range.select(*(f"__p{k}" for k in scope), "__po", "__pb", "__tags",
+                                 F.coalesce(F.sum("__range_w").over(earlier), F.lit(0)).alias("__t_off"))
 
-    # Back to record grain on (owner, id range): a hot owner spreads over ranges.
-    j = sms.join(per_range, c("owner").eqNullSafe(c("__po")) & (c("__bucket") == c("__pb")), "left")
+    # Back to record grain on (owner, range): a hot owner spreads over ranges.
+    j = sms.join(per_range, c("owner").eqNullSafe(c("__po")) & (c("__bucket") == c("__pb")) & same("", "__p"), "left")
     mine = F.get(F.filter("__tags", lambda x: x["tag"].eqNullSafe(F.col("tag"))), 0)
-    j = j.select(*POOL_RECORD_COLUMNS, "owner", "__bucket", "__n", "__w", "__t_off", mine.alias("__mine"),
+    j = j.select(*scope, *POOL_RECORD_COLUMNS, "place", "owner", "__bucket", "__n", "__w", "__t_off", mine.alias("__mine"),
                  F.coalesce(c("__basic"), mine["__quota_reason"]).alias("reason"))
     valid = c("reason").isNull()
     wn = F.when(valid, c("__n") * c("__w")).otherwise(F.lit(0))
     cn = F.when(valid, c("__n")).otherwise(F.lit(0))
-    in_range = Window.partitionBy("owner", "__bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    in_range_tag = (Window.partitionBy("owner", "__bucket", "tag").orderBy("id")
+    in_range = Window.partitionBy(*scope, "owner", "__bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    in_range_tag = (Window.partitionBy(*scope, "owner", "__bucket", "tag").orderBy("place")
                     .rowsBetween(Window.unboundedPreceding, 0))
     return j.select(
-        *POOL_RECORD_COLUMNS, "owner", "reason",
+        *scope, *POOL_RECORD_COLUMNS, "place", "owner", "reason",
         c("__n").alias("n_segments"), c("__w").alias("weight"),
         (c("__t_off") + F.sum(wn).over(in_range) - wn).alias("t_before"),
         (c("__mine.__g_off") + F.sum(cn).over(in_range_tag) - cn).alias("g_before"),
@@ -232,43 +253,45 @@ def _code(tag: Column, t: Column, g: Column, cfg: BillingConfig) -> tuple[Column
 
 
 def rate_backlog(pool: DataFrame, quotes: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG,
-                 snapshot: DataFrame | None = None) -> RatedBacklog:
-    """Rate, validate and batch every pending pool row in one plan."""
-    snapshot = snapshot if snapshot is not None else quota_snapshot(quotes)
-    pend = pending_rows(pool).select(*POOL_RECORD_COLUMNS)
-    is_sms = F.col("type") == F.lit(cfg.sms_type)
+                 snapshot: DataFrame | None = None, path: str | None = None) -> RatedBacklog:
+    """Rate and validate every pending pool row; the rated records are written to ``path``."""
+    pend = in_order(pending_rows(pool).select(*POOL_RECORD_COLUMNS), "id")
+    return rate_in_order(pend, snapshot if snapshot is not None else quota_snapshot(quotes), cfg, path=path)
 
-    sms = _sms_rating_inputs(pend.where(is_sms), snapshot, cfg)
+
+def rate_in_order(pend: DataFrame, limits: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = (),
+                  path: str | None = None) -> RatedBacklog:
+    """Rate pending rows that have their ``place`` in order of scope and id.
+
+    ``limits`` is a quota snapshot; with scopes, it has one for each.
+    """
+    is_sms = F.col("type") == F.lit(cfg.sms_type)
+    sms = _sms_rating_inputs(pend.where(is_sms), limits, cfg, scope)
     other = pend.where(~is_sms | F.col("type").isNull()).select(
-        *POOL_RECORD_COLUMNS,
+        *scope, *POOL_RECORD_COLUMNS, "place",
         F.lit(None).cast("string").alias("owner"),
         F.when(F.col("type").isNull(), "null_type").when(F.col("bn").isNull(), "null_bn").alias("reason"),
     )
-    sms_cols = ["n_segments", "weight", "t_before", "g_before", "total_limit", "t_on", "t_off", "group_limit",
-                "g_on", "g_off"]
-    types = {f.name: f.dataType for f in sms.schema.fields}
-    other = other.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in sms_cols])
+    other = other.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in sms.schema if f.name not in other.columns])
     records = sms.unionByName(other)
-
-    return derive_backlog(snapshot, records, assign_batches(records, cfg), cfg)
-
-
-def assign_batches(records: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Valid records with ``batch`` and ``position``: batches of ``max_rec`` records in id order."""
-    valid = ranked_by_id(records.where(F.col("reason").isNull()), cfg.id_bucket_width)
-    batch = F.floor((F.col("rank") - 1) / F.lit(cfg.max_rec))
-    return valid.select(*records.columns, batch.cast("int").alias("batch"),
-                        (F.col("rank") - batch * F.lit(cfg.max_rec)).cast("int").alias("position"))
+    path = path or f"{new_run_dir(pend.sparkSession, 'backlog')}/records"
+    records.write.parquet(path)
+    return RatedBacklog(cfg, limits, pend.sparkSession.read.schema(records.schema).parquet(path), scope)
 
 
-def derive_backlog(snapshot: DataFrame, records: DataFrame, valid: DataFrame,
-                   cfg: BillingConfig = DEFAULT_CONFIG) -> RatedBacklog:
-    """Segments, lines and balances from rated records.
+def assign_batches(records: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Valid records with ``batch`` and ``position``: batches of ``max_rec`` records in id order.
 
-    ``valid`` may be a materialised copy of ``rate_backlog(...).valid``: the
-    derived frames then read that table instead of re-running the rating.
+    ``records`` must be a written table with the ``place`` of every row.
     """
-    return RatedBacklog(cfg, snapshot, records, valid)
+    valid = ranked(records.where(F.col("reason").isNull()), "place", cfg.id_bucket_width)
+    rank = F.col("rank")
+    if scope:  # one row per scope, of which there are few
+        first = valid.groupBy(*scope).agg((F.min("rank") - 1).alias("__before"))
+        valid, rank = valid.join(first, list(scope)), rank - F.col("__before")
+    batch = F.floor((rank - 1) / F.lit(cfg.max_rec))
+    return valid.select(*records.columns, batch.cast("int").alias("batch"),
+                        (rank - batch * F.lit(cfg.max_rec)).cast("int").alias("position"))
 
 
 def _draws(sms_records: DataFrame, cfg: BillingConfig) -> DataFrame:
@@ -297,15 +320,15 @@ def closing_balances(snapshot: DataFrame, draws: DataFrame) -> DataFrame:
     return j.select("un", "group_id", "opening_limit", "drawn", closing.cast("int").alias("quota_limit"))
 
 
-def batch_manifest(valid: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+def batch_manifest(valid: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG, batch_cols: tuple[str, ...] = ("batch",)) -> DataFrame:
     """Per batch: lowest id, record count, line count and file name."""
     is_sms = F.col("type") == F.lit(cfg.sms_type)
     lines = F.when(is_sms, F.col("n_segments")).otherwise(F.lit(1))
-    m = valid.groupBy("batch").agg(F.min("id").alias("min_id"), F.count(F.lit(1)).alias("n_cdrs"),
+    m = valid.groupBy(*batch_cols).agg(F.min("id").alias("min_id"), F.count(F.lit(1)).alias("n_cdrs"),
                                    F.sum(lines).cast("long").alias("n_lines"))
     name = F.concat(F.lit("cdr_"), F.col("min_id").cast("string"), F.lit("_"), F.col("n_cdrs").cast("string"),
                     F.lit(".txt"))
-    return m.select("batch", "min_id", "n_cdrs", "n_lines", name.alias("file_name"))
+    return m.select(*batch_cols, "min_id", "n_cdrs", "n_lines", name.alias("file_name"))
 
 
 # Reference SQL (DuckDB dialect) for the rating queries.  Unlike the Spark

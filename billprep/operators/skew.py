@@ -6,9 +6,9 @@ operation keyed by subscriber is written to spread one key over many tasks:
 * ``salted_left_join`` finds the hot keys with one partial aggregate, then
   spreads their rows over ``salts`` partitions and replicates only the hot
   keys' dimension rows.
-* ``id_bucket`` cuts the id axis into fixed-width ranges; running sums and
-  ranks are computed per range and stitched with a small offsets table, so no
-  window ever holds more than one range of one key.
+* ``in_order`` gives every row its position in a global order, from sampled
+  ranges; running sums and ranks are then computed per range of positions and
+  stitched with the ranges' totals, so no window holds more than one range.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df
 
 
-def id_bucket(id_col: Column, width: int) -> Column:
-    """Index of the fixed-width id range holding ``id_col``."""
-    return F.floor(id_col / F.lit(width)).cast("long")
+def position_ranges(place: Column, width: int) -> Column:
+    """Index of the range of ``width`` positions that holds ``place``, counted from 1."""
+    return F.floor((place - 1) / F.lit(width)).cast("long")
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
@@ -79,23 +79,26 @@ def salted_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key:
     return big_s.join(small_s, cond, "left").drop("__salt", "__ssalt")
 
 
-def ranked_by_id(df: DataFrame, width: int, id_col: str = "id", rank_col: str = "rank") -> DataFrame:
-    """Add the 1-based position of each row in ascending ``id_col`` order.
+def ranked(df: DataFrame, place_col: str, width: int, rank_col: str = "rank") -> DataFrame:
+    """Number the rows from 1 in order of ``place_col``, positions among which others may be missing.
 
-    Equivalent to ``row_number()`` over the whole DataFrame, without moving all
-    rows into one partition: rows are counted per id range, a running sum over
-    the (small) table of range counts gives each range's offset, and a
-    ``row_number`` inside each range completes the rank.  Ids must be unique.
+    Rows are counted per range of ``width`` positions, and a ``row_number`` inside
+    each range is raised by the counts of the earlier ones: one number per range
+    reaches the driver.  ``df`` should be a written table, as it is read twice.
     """
-    b = df.withColumn("__bucket", id_bucket(F.col(id_col), width))
-    counts = b.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__bucket",
-        (F.sum("__n").over(Window.orderBy("__bucket")) - F.col("__n")).alias("__offset"),
-    )
-    within = Window.partitionBy("__bucket").orderBy(id_col)
-    return b.join(offsets, "__bucket").select(
-        *df.columns, (F.col("__offset") + F.row_number().over(within)).alias(rank_col))
+    part = position_ranges(F.col(place_col), width)
+    before = _running_total(df.groupBy(part).count())
+    within = Window.partitionBy(part).orderBy(place_col)
+    return df.select("*", (F.get(F.lit(before), part.cast("int")) + F.row_number().over(within)).cast("long").alias(rank_col))
+
+
+def _running_total(sizes: DataFrame) -> list[int]:
+    """Rows before each part, from a table of part numbers and sizes."""
+    known, before, total = dict(sizes.collect()), [], 0
+    for part in range(max(known, default=0) + 1):
+        before.append(total)
+        total += known.get(part, 0)
+    return before
 
 
 def in_order(df: DataFrame, *by: str | Column, place_col: str = "place") -> DataFrame:
@@ -113,10 +116,6 @@ def in_order(df: DataFrame, *by: str | Column, place_col: str = "place") -> Data
      .select("*", F.monotonically_increasing_id().alias(place_col)).write.parquet(path))
     rows = spark.read.schema(T.StructType([*df.schema, T.StructField(place_col, T.LongType())])).parquet(path)
     part = F.shiftright(place_col, _PARTITION_BITS)
-    sizes = dict(rows.groupBy(part.cast("int")).count().collect())
-    before, total = [], 0
-    for p in range(max(sizes, default=0) + 1):
-        before.append(total)
-        total += sizes.get(p, 0)
+    before = _running_total(rows.groupBy(part.cast("int")).count())
     index = F.col(place_col).bitwiseAND((1 << _PARTITION_BITS) - 1)
     return rows.select(*df.columns, (F.get(F.lit(before), part.cast("int")) + index + 1).cast("long").alias(place_col))

@@ -9,7 +9,7 @@ from billprep.config import DEFAULT_CONFIG, BillingConfig
 from billprep.operators.eligibility import _ORDER_SQL, eligible_rows, first_versions, in_window, ts_lit
 from billprep.operators.enrich import enrich_cdrs, enrich_sql
 from billprep.plans.cycle import cycle_id_of
-from billprep.plans.state import INITIAL, BillingState
+from billprep.plans.state import BillingState
 from billprep.schemas import CDR_COLUMNS, POOL_COLUMNS
 from billprep.sources.tables import BillingTables
 
@@ -27,11 +27,12 @@ def recover_late_cdrs(spark: SparkSession, tables: BillingTables, state: Billing
                       cfg: BillingConfig = DEFAULT_CONFIG, span_hours: int = 720) -> DataFrame:
     """Append the missed CDRs that the pool lacks, as pending rows, and return them.
 
-    The commit records name the recovered rows, so that a record is recovered
+    The commit record names the recovered rows, so that a record is recovered
     once even after retention has taken it out of the pool.
     """
     pool = state.current(spark, "pool", tables.pool)
-    before = [r["recovered"] for r in state.commits() if r.get("recovered")]
+    latest = state.latest()
+    before = latest["recovered"]
     known = pool.select("id")
     if before:
         known = known.union(spark.read.schema("id long").parquet(*before))
@@ -42,10 +43,8 @@ def recover_late_cdrs(spark: SparkSession, tables: BillingTables, state: Billing
     attempt = state.new_attempt(cycle)
     path = f"{attempt}/recovered"
     rows.withColumn("exp", F.lit(0).cast("int")).select(*POOL_COLUMNS).write.parquet(path)
-    version = state.current_path("pool") or INITIAL
     state.commit({"cycle_id": cycle, "as_of": cfg.as_of.isoformat(), "attempt": attempt, "steps": ["recover"],
-                  "pool": (version if isinstance(version, list) else [version]) + [path], "recovered": path,
-                  "batches": [], "staged_files": {}})
+                  "pool": [*latest["pool"], path], "recovered": [*before, path]})
     return spark.read.schema(pool.select(*POOL_COLUMNS).schema).parquet(path)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from billprep.config import DEFAULT_CONFIG, BillingConfig
 from billprep.operators.rating import BACKLOG_SQL, rate_backlog
-from billprep.operators.skew import ranked_by_id
 from billprep.plans.cycle import run_cycle
 from billprep.plans.state import BillingState
 from billprep.schemas import POOL_COLUMNS, QUOTES_SCHEMA
@@ -29,9 +28,8 @@ def strict_export(spark: SparkSession, tables: BillingTables, state: BillingStat
     """
     pool = state.current(spark, "pool", tables.pool).select(*POOL_COLUMNS)
     quotes = state.current(spark, "quotes", tables.quotes).select(*QUOTES_SCHEMA.fieldNames())
-    checked = rate_backlog(pool, quotes, cfg).records.select("id", "reason").checkpoint()
-    batch = F.floor((F.col("rank") - 1) / F.lit(cfg.max_rec)).cast("int")
-    ranked = ranked_by_id(checked, cfg.id_bucket_width).select("id", "reason", batch.alias("batch")).checkpoint()
+    batch = F.floor((F.col("place") - 1) / F.lit(cfg.max_rec)).cast("int")
+    ranked = rate_backlog(pool, quotes, cfg).records.select("id", "reason", batch.alias("batch"))
     bad = ranked.where(F.col("reason").isNotNull()).orderBy("id").first()
     first_left = None
     exp, error = F.lit(1), F.lit(None).cast("string")

@@ -1,6 +1,7 @@
 """Builders of small test tables with the declared schemas."""
 
 import datetime as dt
+import os
 
 from billprep.schemas import CDR_SCHEMA, POOL_SCHEMA, QUOTES_SCHEMA, RESOURCEHANDLERS_SCHEMA, UN_DATA_SCHEMA
 
@@ -34,3 +35,14 @@ def frames(spark, cdr=(), handlers=((3, 1), (8, 1)), directory=(), quotes=(), po
 
 def quota(un, group, limit, on=None, off=None):
     return (un, group, limit, on if on is not None else f"{group}_IN", off if off is not None else f"{group}_OVER")
+
+
+def list_published(state):
+    """The published files of a state on the local disk: name, folder and bytes."""
+    found = []
+    for folder, path in (("out", state.out_dir), ("copy", f"{state.out_dir}/copy")):
+        for name in sorted(os.listdir(path)) if os.path.isdir(path) else []:
+            if name.endswith(".txt"):
+                with open(f"{path}/{name}", "rb") as f:
+                    found.append({"file_name": name, "folder": folder, "bytes": f.read()})
+    return found

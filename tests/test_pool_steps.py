@@ -3,13 +3,13 @@
 import datetime as dt
 import os
 
-from helpers import AS_OF, T0, cdr_row, frames, pool_row, quota
+from helpers import AS_OF, T0, cdr_row, frames, list_published, pool_row, quota
 
 from billprep.config import DEFAULT_CONFIG
 from billprep.operators.backlog_reports import pending_rejects_by_reason_age, tariff_code_mix_by_day
 from billprep.operators.eligibility import first_seen_versions, without_detail
 from billprep.operators.rating import rate_backlog
-from billprep.plans.cycle import list_published, run_cycle
+from billprep.plans.cycle import run_cycle
 from billprep.plans.late_recovery import recover_late_cdrs
 from billprep.plans.state import BillingState
 from billprep.plans.strict_export import strict_export
