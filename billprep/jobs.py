@@ -27,6 +27,7 @@ from billprep.operators import replay as RP
 from billprep.operators import usage as U
 from billprep.plans import late_recovery
 from billprep.plans.cycle import CycleStopped, publish_committed, published_files, run_cycle
+from billprep.plans.period import run_period
 from billprep.plans.state import BillingState
 from billprep.plans.strict_export import strict_export
 from billprep.plans.topup_effect import topup_effect
@@ -35,6 +36,9 @@ from billprep.sources.ingest import ingest_cdr, read_raw_cdr
 from billprep.sources.tables import BillingTables, read_table
 
 WHOLE_SPAN_HOURS = 720
+# The polling service's cycles over the whole span, one every 10 minutes.
+PERIOD_START = dt.datetime(2026, 3, 2)
+PERIOD_CYCLES = 4320
 
 
 def _tables(spark: SparkSession, data_dir: str) -> BillingTables:
@@ -445,10 +449,14 @@ def backfill_history_staging(spark: SparkSession, data_dir: str, cfg: BillingCon
 
 def staging_cycles_replay(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Which 10-minute cycle first staged each CDR, replaying the span from an empty pool."""
-    import datetime as dt
-
     t = _tables(spark, data_dir)
-    return RP.staging_cycles_replay(t.cdr, t.resourcehandlers, t.un_data, dt.datetime(2026, 3, 2), 4320, 600, cfg)
+    return RP.staging_cycles_replay(t.cdr, t.resourcehandlers, t.un_data, PERIOD_START, PERIOD_CYCLES, 600, cfg)
+
+
+def run_billing_period(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Export lines of all 10-minute cycles of 30 days, from an empty pool, with the top-ups made between them."""
+    t = _tables(spark, data_dir).with_(quota_topups=read_table(spark, data_dir, "quota_topups"))
+    return run_period(spark, t, _state(spark, "period"), PERIOD_START, PERIOD_CYCLES, cfg=cfg)
 
 
 def republish_batch_files(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -45,12 +45,12 @@ def with_directory(cdrs: DataFrame, un_data: DataFrame, cfg: BillingConfig = DEF
 
 
 def enrich_cdrs(eligible: DataFrame, un_data: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG,
-                hot_source: DataFrame | None = None) -> DataFrame:
-    """Pool rows (19 columns, no ``exp``) for eligible CDRs, one row per id."""
+                hot_source: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pool rows (19 columns, no ``exp``) for eligible CDRs, one row per id, after the columns to ``keep``."""
     j = with_directory(eligible, un_data, cfg, hot_source)
     c = F.col
     return j.select(
-        c("id"), c("sid"),
+        *keep, c("id"), c("sid"),
         C.resolved_un(c("d_un"), c("un")).alias("un"),
         c("an"),
         C.resolved_bn(c("dir"), c("bn"), c("un"), c("d_un"), c("d_phone"), cfg).alias("bn"),
@@ -63,7 +63,7 @@ def enrich_cdrs(eligible: DataFrame, un_data: DataFrame, cfg: BillingConfig = DE
         C.endpoint_port(c("log"), "src").alias("src_port"),
         C.endpoint_ip(c("log"), "dst").alias("dst_ip"),
         C.endpoint_port(c("log"), "dst").alias("dst_port"),
-    ).select(*POOL_RECORD_COLUMNS)
+    ).select(*keep, *POOL_RECORD_COLUMNS)
 
 
 def extract_endpoints(cdr: DataFrame) -> DataFrame:

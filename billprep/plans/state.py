@@ -102,7 +102,7 @@ def pool_parts(parts: list[str], read, initial: DataFrame) -> DataFrame:
     """The parts of a pool one below the other."""
     written = [p for p in parts if p != INITIAL]
     frames = ([initial] if INITIAL in parts else []) + [read(p).select(*initial.columns) for p in written]
-    out = frames[0]
+    out = frames[0] if frames else initial.where("false")
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
