@@ -32,6 +32,7 @@ from billprep.plans.state import BillingState
 from billprep.plans.strict_export import strict_export
 from billprep.plans.topup_effect import topup_effect
 from billprep.session import new_run_dir
+from billprep.sources.archive import ExportArchive
 from billprep.sources.ingest import ingest_cdr, read_raw_cdr
 from billprep.sources.tables import BillingTables, read_table
 
@@ -459,6 +460,15 @@ def run_billing_period(spark: SparkSession, data_dir: str, cfg: BillingConfig =
     return run_period(spark, t, _state(spark, "period"), PERIOD_START, PERIOD_CYCLES, cfg=cfg)
 
 
+def load_export_archive(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Export the backlog and load the archive copies back into a typed table."""
+    state = _state(spark, "archived")
+    run_cycle(spark, _tables(spark, data_dir), state, cfg, stage=False, clean=False)
+    archive = ExportArchive(f"{state.root}/archive")
+    archive.load(spark, f"{state.out_dir}/copy")
+    return archive.lines(spark)
+
+
 def republish_batch_files(spark: SparkSession, data_dir: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Export the backlog, then publish every committed batch again; lists the files present."""
     state = _state(spark, "republish")

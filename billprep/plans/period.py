@@ -27,9 +27,10 @@ from billprep.operators.pool import clean_pool
 from billprep.operators.rating import quota_snapshot, rate_in_order
 from billprep.operators.replay import cdrs_by_cycle, first_cycle
 from billprep.operators.skew import in_order
-from billprep.plans.cycle import CycleStopped, side_by_side, updated_quotes
+from billprep.plans.cycle import CycleStopped, updated_quotes
 from billprep.plans.state import BillingState
 from billprep.schemas import POOL_COLUMNS, POOL_RECORD_COLUMNS, QUOTES_SCHEMA
+from billprep.session import side_by_side
 from billprep.sources.tables import BillingTables
 
 log = logging.getLogger("billprep.period")

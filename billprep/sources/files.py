@@ -9,6 +9,7 @@ records of a few bytes, names and moves.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -31,15 +32,10 @@ def names(folder: str) -> list[str]:
     return sorted(n for n in found if not n.startswith((".", "_")))
 
 
-def data_files(folder: str) -> list[str]:
-    """Paths of all files below ``folder``, hidden ones left out."""
-    fs, p = _at(folder)
-    out, found = [], fs.listFiles(p, True) if fs.exists(p) else None
-    while found is not None and found.hasNext():
-        path = found.next().getPath()
-        if not path.getName().startswith((".", "_")):
-            out.append(path.toString())
-    return sorted(out)
+def data_files(folder: str, depth: int) -> list[str]:
+    """Paths of the files ``depth`` folders below ``folder``, hidden ones left out."""
+    fs, p = _at(f"{folder}/{'*/' * depth}[!._]*")
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or ())
 
 
 def read_text(path: str) -> str:
@@ -59,17 +55,27 @@ def write_text(path: str, text: str) -> None:
     stream = fs.create(p)
     stream.write(text.encode("utf-8"))
     stream.close()
-    move(part, path)
+    move([(part, path)])
 
 
-def move(source: str, target: str) -> None:
-    """Give a complete file its final name, in place of any earlier file of that name."""
+def move(moves: list[tuple[str, str]]) -> None:
+    """Give complete files, each a source and a target, their final names in place of any earlier ones."""
+    if not moves:
+        return
     spark = SparkSession.active()
     hadoop = spark._jvm.org.apache.hadoop.fs
-    kind = getattr(hadoop, "Options$Rename")
-    replace = spark.sparkContext._gateway.new_array(kind, 1)
-    replace[0] = kind.OVERWRITE
-    src, dst = hadoop.Path(source), hadoop.Path(target)
-    fs, _ = _at(target)
-    fs.mkdirs(dst.getParent())
-    hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(src, dst, replace)
+    fs, _ = _at(moves[0][1])
+    for folder in {target.rsplit("/", 1)[0] for _, target in moves}:
+        fs.mkdirs(hadoop.Path(folder))
+
+    def place(source: str, target: str) -> None:
+        src, dst = hadoop.Path(source), hadoop.Path(target)
+        if not fs.rename(src, dst):  # most stores refuse where the target exists
+            kind = getattr(hadoop, "Options$Rename")
+            replace = spark.sparkContext._gateway.new_array(kind, 1)
+            replace[0] = kind.OVERWRITE
+            hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(src, dst, replace)
+
+    with ThreadPoolExecutor(8) as pool:
+        for _ in pool.map(lambda m: place(*m), moves):
+            pass
