@@ -26,9 +26,13 @@ SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _parted(word: bytes) -> tuple[bytes, bytes]:
-    """A word and the signs after its last letter; tokenizers that cut words from signs encode them apart."""
+    """A word and the signs after its last letter; tokenizers that cut words from signs encode them apart.
+
+    Words that may hold a special token stay whole, and so do those whose last
+    letter ends in a combining mark once it is in lower case: marks go with signs.
+    """
     stem = word.rstrip(SIGNS)
-    if stem == word or not stem.decode("utf-8", "replace")[-1:].isalpha():
+    if stem == word or b"<|" in word or not stem.decode("utf-8", "replace")[-1:].lower()[-1:].isalpha():
         return word, b""
     return stem, word[len(stem):]
 

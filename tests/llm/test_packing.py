@@ -5,9 +5,11 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from billprep.llm.packing import pack_documents
+from billprep.llm.packing import WordEncoder, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -34,3 +36,17 @@ def test_round_trip(request, source, length):
             at += n
         fill.append(at)
     assert all(f <= length for f in fill) and sum(f < length for f in fill) <= 1
+
+
+PARTS = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "<|", "|>", "\u0130", "I", "i\u0307", "\u0301", "e", "É", "ß", "Σ", "ς", "ǅ", "the",
+         "cat's", "'s", "'", ",", ".", "!?", "...", "1", "٣", "漢", "\u0e33", "😀", "\xa0", "_", "-", " ", "  ", "\n", "\x0b", "\x1c"]
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.lists(st.sampled_from(PARTS), max_size=9))
+def test_ids_of_odd_words(parts):
+    text = "".join(parts)
+    assert np.frombuffer(ENCODER.encode([text.encode()])[0], "<u4").tolist() == TOK.encode(text, add_special_tokens=False).ids
+
+
+TOK, ENCODER = Tokenizer.from_file(TOKENIZER), WordEncoder(TOKENIZER)
