@@ -515,23 +515,25 @@ def stream_stage_cdrs(spark: SparkSession, data_dir: str, cfg: BillingConfig = D
 def stream_dedup_cdr_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each CDR id of the stream once, as its first-loaded version."""
     from billprep.streaming.ledger import EpochLedger
-    from billprep.streaming.staging import FirstArrivalDedup, cdr_file_stream, run_stream
+    from billprep.streaming.staging import EpochSink, cdr_file_stream, first_arrivals, run_stream
 
     root = _stream_root(spark, "stream-dedup")
-    dedup = FirstArrivalDedup(EpochLedger(f"{root}/ledger"))
-    run_stream(cdr_file_stream(spark, data_dir, "cdr.parquet"), dedup, f"{root}/checkpoint")
-    return dedup.passed(spark)
+    passed = EpochSink(EpochLedger(f"{root}/ledger"))
+    run_stream(first_arrivals(cdr_file_stream(spark, data_dir, "cdr.parquet")), passed, f"{root}/checkpoint")
+    return passed.rows(spark)
 
 
 def stream_hourly_sms_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly SMS counts of the stream by event time, with rows dropped for lateness."""
     from billprep.streaming.ledger import EpochLedger
     from billprep.streaming.monitors import HourlySmsCounts
-    from billprep.streaming.staging import cdr_file_stream, run_stream
+    from billprep.streaming.staging import cdr_file_stream, first_arrivals, run_stream
 
     root = _stream_root(spark, "stream-hourly")
     counts = HourlySmsCounts(EpochLedger(f"{root}/ledger"))
-    run_stream(cdr_file_stream(spark, data_dir, "cdr.parquet"), counts, f"{root}/checkpoint")
+    cdrs = E.without_detail(cdr_file_stream(spark, data_dir, "cdr.parquet"))
+    run_stream(first_arrivals(cdrs), counts, f"{root}/checkpoint")
+    counts.finish(spark)
     return counts.result(spark)
 
 

@@ -15,7 +15,7 @@ from billprep.schemas import CDR_COLUMNS
 # remaining columns only make ties between different versions deterministic.
 # Those that few reports read come last, see ``without_detail``.
 DETAIL_COLUMNS = ["subtype", "ivrdur", "recdur", "sid", "log"]
-_VERSION_ORDER = ["loaded_at"] + [c for c in CDR_COLUMNS if c not in ("id", "loaded_at", *DETAIL_COLUMNS)] + DETAIL_COLUMNS
+VERSION_ORDER = ["loaded_at"] + [c for c in CDR_COLUMNS if c not in ("id", "loaded_at", *DETAIL_COLUMNS)] + DETAIL_COLUMNS
 
 
 def without_detail(cdr: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def first_versions(df: DataFrame, key: str = "id", order: list[str] | None = Non
     One hash exchange on the key, then a sort inside each partition; exact
     repeats collapse because they rank behind their twin.
     """
-    order = order or [c for c in _VERSION_ORDER if c in df.columns]
+    order = order or [c for c in VERSION_ORDER if c in df.columns]
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
@@ -106,7 +106,7 @@ def first_seen_versions(cdr: DataFrame) -> DataFrame:
 # the queries above.  They state the same results declaratively and serve as
 # test oracles.
 
-_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in _VERSION_ORDER)
+_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in VERSION_ORDER)
 _CDR_SELECT_SQL = ", ".join(CDR_COLUMNS)
 
 
