@@ -27,10 +27,16 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those mostly in scripts of no known language."""
-    model = train_language_model(docs)
-    found = scratch(spark, "languages")(identify_languages(docs, model).drop("spans"), "found")
-    return _without(docs, found.where("lang_pred = 'und' OR score < 0.3").select("doc_id"))
+    """Drop documents without a letter and those mostly in scripts of no known language.
+
+    No language has more letters than the one predicted, so known languages
+    together have at most its share times their number.  Texts that mix several
+    known languages stay.
+    """
+    found = identify_languages(docs, train_language_model(docs))
+    known = F.col("score") * F.size(F.array_distinct("spans.lang"))
+    found = scratch(spark, "languages")(found.select("doc_id", "lang_pred", known.alias("known")), "found")
+    return _without(docs, found.where("lang_pred = 'und' OR known < 0.3").select("doc_id"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +54,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has; documents of which nothing stays go."""
     cut = scratch(spark, "cut")(remove_repeated_passages(docs, span=50).where("n_removed > 0")
-                                .select("doc_id", "kept_text"), "texts")
-    text = F.coalesce("kept_text", "text")
-    out = docs.join(cut, "doc_id", "left").where("kept_text IS NULL OR kept_text != ''")
-    columns = {"text": text, "n_chars": F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text"))}
+                                .select("doc_id", F.col("kept_text").alias("__kept")), "texts")
+    kept = F.col("__kept")
+    out = docs.join(cut, "doc_id", "left").where(kept.isNull() | (kept != ""))
+    columns = {"text": F.coalesce(kept, "text"), "n_chars": F.when(kept.isNull(), F.col("n_chars")).otherwise(F.length(kept))}
     return out.select(*[columns.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
