@@ -1,6 +1,5 @@
 """Quota rating: worked cases and a property test against a sequential model."""
 
-import datetime as dt
 
 import pytest
 from hypothesis import HealthCheck, given, settings
