@@ -6,22 +6,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billprep.llm.common import Words, bit_map, bits_set, map_text, mixed, scratch, text_blocks, texts_of, utf8
+from billprep.llm.common import Words, map_text, mixed, scratch, text_blocks, texts_of, utf8
 
-# Words and pairs at least this frequent, relative to all tokens, are held by every worker.  The bound on a
-# relative frequency bounds their number: 2^23 words and 2^20 pairs, however large the corpus is.
-WORD_SHARE = 2.0 ** -23
-PAIR_SHARE = 2.0 ** -20
-# Counts are held to the nearest power of the square root of 2.
+# Words and pairs seen less often than this are scored as never seen, however large the corpus is.
+LEAST = 2
+# Counts are held rounded down to a power of the square root of 2.
 LEVELS_PER_DOUBLING = 2
-FILTER_BITS = 1 << 27
 PROBES = 3
+# The filter is built and read in parts of 1 MB.  Up to so many are broadcast; beyond, texts' n-grams go to the parts.
+PART_BITS = 1 << 23
+BROADCAST_PARTS = 64
+# Counts of words at least this frequent are sent to every worker: 2^23 words at most.  The others are joined.
+WORD_SHARE = 2.0 ** -23
 PAIR_WEIGHT = 0.4
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, which is no word
 HELD = 4_000_000
+ASKED_BYTES = 1 << 26
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -30,10 +33,14 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.first + words.counts, END), words.counts + 1
 
 
-def _pairs(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A hash for each token together with the one before it; the first of a text follows an end."""
-    before = np.concatenate(([END], tokens[:-1])).astype(np.uint64)
-    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """A key for each token together with the one before it; the first of a text follows an end.
+
+    The upper half of a key stands for the word before, so that the pairs after one word can be summed.
+    """
+    before = mixed(np.concatenate(([END], tokens[:-1])).astype(np.uint64))
+    low = np.uint64(0xFFFFFFFF)
+    return (before & ~low) | (mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & low)
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +62,7 @@ def _counted(docs: DataFrame, items) -> DataFrame:
         for b in batches:
             texts = texts_of(b)
             for i, j in text_blocks(texts):
-                key, n = np.unique(items(*_tokens(texts[i:j])), return_counts=True)
+                key, n = np.unique(items(_tokens(texts[i:j])[0]), return_counts=True)
                 keys.append(key), counts.append(n)
                 held += len(key)
                 if held > HELD:
@@ -70,34 +77,62 @@ def _counted(docs: DataFrame, items) -> DataFrame:
     return map_text(docs, run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _level(count, least: float):
+def _level(count: str) -> Column:
     """How many steps a count lies above the least one held; 1 at least."""
-    return 1 + np.floor(LEVELS_PER_DOUBLING * np.log2(np.maximum(count, least) / least)).astype(np.int64)
+    return (1 + F.floor(LEVELS_PER_DOUBLING * F.log2(F.col(count) / LEAST) + 1e-9)).cast("int")
+
 
+def _rounded(level):
+    """The smallest count of a level, of a column or an array."""
+    return LEAST * 2.0 ** ((level - 1) / LEVELS_PER_DOUBLING)
 
-def _bits(keys: np.ndarray, level: int, probe: int) -> np.ndarray:
+
+def _bits(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
     salt = 0xA0761D6478BD642F * (level * PROBES + probe + 1) % 2 ** 64
-    return (mixed(keys ^ np.uint64(salt)) % np.uint64(FILTER_BITS)).astype(np.int64)
+    return (mixed(keys ^ np.uint64(salt)) % np.uint64(size)).astype(np.int64)
+
+
+def _filter_parts(held: DataFrame, parts: int, part_bits: int) -> DataFrame:
+    """``part, bits`` of the filter that holds each ``key`` at its ``level`` and all levels below."""
+
+    def run(key, table):
+        keys, level = table.column("key").to_numpy().view(np.uint64), table.column("level").to_numpy()
+        found = np.zeros(part_bits, bool)
+        for step in range(1, int(level.max()) + 1):
+            for probe in range(PROBES):
+                found[_bits(keys[level >= step], step, probe, part_bits)] = True
+        return pa.table({"part": [key[0].as_py()], "bits": [np.packbits(found, bitorder="little").tobytes()]})
+
+    part = F.pmod("key", F.lit(parts)).alias("part")
+    return held.select(part, "key", "level").groupBy("part").applyInArrow(run, "part long, bits binary")
+
+
+def _levels(keys: np.ndarray, part: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Levels read from the filter: they are probed upwards until one is missing."""
+    level = np.zeros(len(keys), np.uint8)
+    alive = np.arange(len(keys))
+    step = 1
+    while len(alive):
+        for probe in range(PROBES):
+            bit = _bits(keys[alive], step, probe, found.shape[1] * 8)
+            alive = alive[(found[part[alive], bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1]
+        level[alive] = step
+        step += 1
+    return level
 
 
 @dataclass
 class NgramModel:
-    """What every worker needs to score a text."""
+    """What every worker needs to score a text; ``found`` is None if the filter is too large for that."""
 
     tokens: int
     distinct: int
-    rare_tokens: int
+    total: float
     words: np.ndarray
     counts: np.ndarray
-    found: np.ndarray
-
-    @property
-    def least_word(self) -> float:
-        return max(1.0, self.tokens * WORD_SHARE)
-
-    @property
-    def least_pair(self) -> float:
-        return max(1.0, self.tokens * PAIR_SHARE)
+    parts: int
+    part_bits: int
+    found: np.ndarray | None
 
     def exact(self, keys: np.ndarray) -> np.ndarray:
         """Counts of frequent words; 0 for others."""
@@ -106,79 +141,127 @@ class NgramModel:
         at = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
         return np.where(self.words[at] == keys, self.counts[at], 0)
 
-    def quantised(self, keys: np.ndarray, least: float) -> np.ndarray:
-        """Counts read from the filter: levels are probed upwards until one is missing."""
-        level = np.zeros(len(keys), np.int64)
-        alive = np.arange(len(keys))
-        step = 1
-        while len(alive):
-            for probe in range(PROBES):
-                alive = alive[bits_set(self.found, _bits(keys[alive], step, probe))]
-            level[alive] = step
-            step += 1
-        return np.where(level > 0, least * 2.0 ** ((level - 0.5) / LEVELS_PER_DOUBLING), 0.0)
+    def asked(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct filter keys by part, their parts, and where each word, pair and word before lies among them."""
+        pairs = _pairs(tokens)
+        keys, at = np.unique(np.concatenate((tokens, pairs, pairs >> np.uint64(32))), return_inverse=True)
+        part = keys.view(np.int64) % self.parts
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return keys[order], part[order], place[at]
+
+    def log10(self, levels: np.ndarray) -> np.ndarray:
+        """Smoothed log10 probability of each token, from the levels of the words, pairs and words before.
+
+        Words that are not held count as seen once.  Pairs are rounded down and
+        the sum over all pairs after a word is rounded up, so that the
+        probabilities after a word add up to 1 at most, false hits of the
+        filter aside.  After a word without held pairs, words count alone.
+        """
+        word, pair, before = np.where(levels > 0, _rounded(levels.astype(float)), 0.0).reshape(3, -1)
+        alone = np.maximum(word, 1.0) / self.total
+        follows = np.minimum(1.0, pair / np.maximum(before * 2.0 ** (1 / LEVELS_PER_DOUBLING), LEAST))
+        return np.log10(np.where(before > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * alone, alone))
 
-    def log10(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Smoothed log10 probability of each token after the one before it.
 
-        Words below the held frequency share what is left to them evenly, one
-        part of it kept for words never seen.
-        """
-        key, at = np.unique(tokens, return_inverse=True)
-        single = self.quantised(key, self.least_word)
-        rare = (self.rare_tokens + 1) / (self.distinct - len(self.words) + 1)
-        word = np.maximum(single, min(rare, self.least_word))[at] / (self.tokens + 1)
-        pair, pair_at = np.unique(_pairs(tokens, counts), return_inverse=True)
-        together = self.quantised(pair, self.least_pair)[pair_at]
-        before = np.concatenate(([END], tokens[:-1])).astype(np.uint64)
-        context = single[np.minimum(np.searchsorted(key, before), len(key) - 1)]
-        follows = np.minimum(1.0, together / np.maximum(context, self.least_word))
-        return np.log10(PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * word)
-
-
-def train_ngrams(docs: DataFrame, text_col: str = "text") -> tuple[NgramModel, DataFrame]:
-    """Count all texts; returns the model and the full table of word counts, ``key, n``."""
+@dataclass
+class NgramTables:
+    """The full counts of words, ``key, n``, and the parts of the filter, ``part, bits``."""
+
+    words: DataFrame
+    filter: DataFrame
+
+
+def train_ngrams(docs: DataFrame, text_col: str = "text", bits_per_entry: int = 10, part_bits: int = PART_BITS,
+                 broadcast_parts: int = BROADCAST_PARTS) -> tuple[NgramModel, NgramTables]:
+    """Count the words and word pairs of all texts and hold those seen twice or more in a filter.
+
+    The filter grows with the number of distinct words and pairs.  It is part
+    of the model, which goes to every worker, up to ``broadcast_parts`` parts
+    of ``part_bits`` bits; a larger one stays a table.
+    """
     spark = docs.sparkSession
     keep = scratch(spark, "ngrams")
     texts = docs.select(utf8(F.col(text_col)).alias("text"))
-    words = keep(_counted(texts, lambda tokens, counts: tokens), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("n") >= total * WORD_SHARE).toArrow()
-    keys, counts = (frequent.column(c).to_numpy() for c in ("key", "n"))
-    order = np.argsort(keys.view(np.uint64))
-    keys, counts = keys.view(np.uint64)[order], counts[order]
-    model = NgramModel(total, distinct, total - int(counts.sum()), keys, counts, np.zeros((1, 1), np.uint8))
-
-    # A pair is never more frequent than its words, so pairs with a rarer word need no count.
-    least = max(1.0, total * PAIR_SHARE)
-    common = spark.sparkContext.broadcast(keys[counts >= least])
-
-    def frequent_pairs(tokens, counts):
-        held = common.value
-        if not len(held):
-            return tokens[:0]
-        known = held[np.minimum(np.searchsorted(held, tokens), len(held) - 1)] == tokens
-        return _pairs(tokens, counts)[known & np.concatenate(([True], known[:-1]))]
-
-    pairs = _counted(texts, frequent_pairs).where(F.col("n") >= least)
-    least_word = model.least_word
-
-    def bits(batches):
-        for b in batches:
-            keys, n, pair = (b.column(k).to_numpy(zero_copy_only=False) for k in range(3))
-            level = _level(n, np.where(pair, least, least_word))
-            for step in range(1, int(level.max(initial=0)) + 1):
-                held = keys.view(np.uint64)[level >= step]
-                for probe in range(PROBES):
-                    yield pa.RecordBatch.from_arrays([pa.array(_bits(held, step, probe))], ["bit"])
-
-    held = words.where(F.col("n") >= total * WORD_SHARE).withColumn("pair", F.lit(False)).unionByName(
-        pairs.withColumn("pair", F.lit(True)))
-    model.found = bit_map(held.mapInArrow(bits, "bit long"), FILTER_BITS)
-    return model, words
-
+    words = keep(_counted(texts, lambda tokens: tokens), "words")
+    common = F.col("n") >= LEAST
+    tokens, distinct, total = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+        F.coalesce(F.sum(F.when(common, _rounded(_level("n"))).otherwise(1.0)), F.lit(0.0)) + 1.0).first()
+    frequent = words.where(F.col("n") >= tokens * WORD_SHARE).toArrow()
+    keys, counts = frequent.column("key").to_numpy().view(np.uint64), frequent.column("n").to_numpy()
+    order = np.argsort(keys)
+
+    pairs = keep(_counted(texts, _pairs).where(common).select("key", _level("n").alias("level")), "pairs")
+    before = pairs.groupBy(F.shiftrightunsigned("key", 32).alias("key")).agg(F.sum(_rounded(F.col("level"))).alias("n"))
+    held = keep(words.where(common).select("key", _level("n").alias("level")).unionByName(pairs).unionByName(
+        before.select("key", _level("n").alias("level"))), "held")
+    entries = held.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
+    parts = max(1, -(-entries * bits_per_entry // part_bits))
+    table = keep(_filter_parts(held, parts, part_bits), "filter")
+    found = None
+    if parts <= broadcast_parts:
+        found = np.zeros((parts, part_bits // 8), np.uint8)
+        for part, bits in table.toLocalIterator():
+            found[part] = np.frombuffer(bits, np.uint8)
+    return NgramModel(tokens, distinct, total, keys[order], counts[order], parts, part_bits, found), NgramTables(words, table)
+
+
+def _scores(model: NgramModel, ids: pa.Array, tokens: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
+    """One row for each text: sums over its tokens, and the words whose counts are still to be joined."""
+    text = np.repeat(np.arange(len(counts)), counts)
+    exact = model.exact(tokens)
+    rare = exact == 0
+    first = np.searchsorted(text[rare], np.arange(len(counts) + 1)).astype(np.int32)
+    add = lambda x: pa.array(np.bincount(text, x, len(counts)))
+    return pa.RecordBatch.from_arrays(
+        [ids, pa.array(counts), pa.array(np.bincount(text, ~rare, len(counts)).astype(np.int64)),
+         add(np.log10(exact + 1.0)), add(model.log10(levels)),
+         pa.ListArray.from_arrays(pa.array(first), pa.array(tokens[rare].view(np.int64)))],
+        ["id", "n_tokens", "known", "logs", "score", "rare"])
+
+
+def _with_levels(blocks: DataFrame, table: DataFrame, shared, keep) -> DataFrame:
+    """Add ``found``, the levels of all n-grams of a block of texts, read where the parts of the filter are.
+
+    Blocks ask once for each distinct n-gram, so that no part is asked much more than others.  Requests to one part
+    are cut into slices of about 64 MB, each of which gets the part's bits.
+    """
 
-def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame, id_col: str = "doc_id",
+    def ask(batches):
+        for b in batches:
+            for block, tokens in zip(b.column("block"), b.column("tokens")):
+                keys, part, _ = shared.value.asked(np.frombuffer(tokens.as_py(), np.uint64))
+                parts, first = np.unique(part, return_index=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(parts), block.as_py())), pa.array(parts),
+                     pa.array([k.tobytes() for k in np.split(keys, first[1:])], pa.binary())], ["block", "part", "keys"])
+
+    def answer(asked, bits):
+        keys = [np.frombuffer(k, np.uint64) for k in asked.column("keys").to_pylist()]
+        if not keys:
+            return pa.table({"block": pa.array([], pa.int64()), "part": pa.array([], pa.int64()),
+                             "levels": pa.array([], pa.binary())})
+        found = [np.frombuffer(x, np.uint8) for x in bits.column("bits").to_pylist()] or [np.zeros(1, np.uint8)]
+        every = np.concatenate(keys)
+        levels = _levels(every, np.zeros(len(every), np.int64), np.stack(found))
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        return pa.table({"block": asked.column("block"), "part": asked.column("part"),
+                         "levels": pa.array([x.tobytes() for x in np.split(levels, cuts)], pa.binary())})
+
+    asked = keep(blocks.select("block", "tokens").mapInArrow(ask, "block long, part long, keys binary"), "asked")
+    size = asked.groupBy("part").agg(F.sum(F.length("keys")).alias("size")).agg(F.max("size")).first()[0] or 0
+    slices = 1 + size // ASKED_BYTES
+    left = asked.withColumn("slice", F.pmod(F.xxhash64("block"), F.lit(slices)))
+    right = table.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
+    answers = left.groupBy("part", "slice").cogroup(right.groupBy("part", "slice")).applyInArrow(
+        answer, "block long, part long, levels binary")
+    found = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "levels"))).alias("found"))
+    return blocks.join(found.select("block", F.col("found.levels").alias("found")), "block")
+
+
+def score_texts(docs: DataFrame, model: NgramModel, tables: NgramTables, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Return ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 
@@ -194,30 +277,43 @@ def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame, id_col: st
     keep = scratch(spark, "scores")
     shared = spark.sparkContext.broadcast(model)
 
-    def run(batches):
-        m = shared.value
+    def blocks_of(batches):
         for b in batches:
             texts = texts_of(b)
             for i, j in text_blocks(texts):
-                tokens, counts = _tokens(texts[i:j])
-                text = np.repeat(np.arange(j - i), counts)
-                exact = m.exact(tokens)
-                rare = exact == 0
-                first = np.searchsorted(text[rare], np.arange(j - i + 1)).astype(np.int32)
-                add = lambda x: pa.array(np.bincount(text, x, j - i))
-                yield pa.RecordBatch.from_arrays(
-                    [b.column(0).slice(i, j - i), b.column(1).slice(i, j - i), pa.array(counts),
-                     pa.array(np.bincount(text, ~rare, j - i).astype(np.int64)), add(np.log10(exact + 1.0)),
-                     add(m.log10(tokens, counts)),
-                     pa.ListArray.from_arrays(pa.array(first), pa.array(tokens[rare].view(np.int64)))],
-                    ["row", "id", "n_tokens", "known", "logs", "score", "rare"])
-
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                         utf8(F.col(text_col)).alias("text"))
+                yield b.column(0).slice(i, j - i), *_tokens(texts[i:j])
+
+    def score(batches):
+        m = shared.value
+        for ids, tokens, counts in blocks_of(batches):
+            keys, part, at = m.asked(tokens)
+            yield _scores(m, ids, tokens, counts, _levels(keys, part, m.found)[at])
+
+    def cut(batches):
+        for ids, tokens, counts in blocks_of(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([tokens.tobytes()]),
+                 pa.array([counts.tobytes()])], ["ids", "tokens", "counts"])
+
+    def score_blocks(batches):
+        m = shared.value
+        for b in batches:
+            for ids, tokens, counts, found in zip(*(b.column(c) for c in ("ids", "tokens", "counts", "found"))):
+                tokens, counts = np.frombuffer(tokens.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
+                levels = np.frombuffer(b"".join(found.as_py()), np.uint8)
+                yield _scores(m, ids.values, tokens, counts, levels[m.asked(tokens)[2]])
+
+    source = docs.select(F.col(id_col).alias("id"), utf8(F.col(text_col)).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    scored = keep(map_text(source, run, f"row long, id {id_type}, n_tokens long, known long, logs double, "
-                                        "score double, rare array<bigint>"), "scored")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
+    fields = f"id {id_type}, n_tokens long, known long, logs double, score double, rare array<bigint>"
+    if model.found is not None:
+        scored = map_text(source, score, fields)
+    else:
+        blocks = map_text(source, cut, f"ids array<{id_type}>, tokens binary, counts binary")
+        blocks = keep(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+        scored = _with_levels(blocks, tables.filter, shared, keep).mapInArrow(score_blocks, fields)
+    scored = keep(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+    rare = scored.select("row", F.explode("rare").alias("key")).join(tables.words, "key")
     found = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"))
     size = float(np.log10(model.tokens + model.distinct + 1.0))
     return scored.drop("rare").join(found, "row", "left").select(

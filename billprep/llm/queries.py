@@ -84,8 +84,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a seventh of the ids is held out from counting."""
     docs = _documents(spark, data_dir)
     held_out = hash_percent("doc_id", 7) == 2
-    model, words = train_ngrams(docs.where(~held_out))
-    return score_texts(docs, model, words).select(
+    model, tables = train_ngrams(docs.where(~held_out))
+    return score_texts(docs, model, tables).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

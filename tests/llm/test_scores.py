@@ -77,18 +77,47 @@ def test_ngram_scores(corpus, odd_docs):
              for r in docs.collect()}
     counts = Counter(w for i, text in words.items() if i % 7 != 2 for w in text)
     size = sum(counts.values())
-    model, table = train_ngrams(docs.where("doc_id % 7 != 2"))
-    base = 0.0
-    found = score_texts(docs, model, table).collect()
+    train = docs.where("doc_id % 7 != 2")
+    model, tables = train_ngrams(train, bits_per_entry=400)  # so many bits that no hit is false
+
+    pairs = Counter(p for i, text in words.items() if i % 7 != 2 for p in zip(["\n"] + text, text))
+    rounded = lambda n: 2 * 2 ** (math.floor(2 * math.log2(n / 2) + 1e-9) / 2) if n > 1 else 0
+    total = 1 + sum(rounded(n) or 1 for n in counts.values())
+    after = Counter()
+    for (before, _), n in pairs.items():
+        after[before] += rounded(n)
+
+    def probability(before, word):
+        alone = (rounded(counts[word]) or 1) / total
+        if not after[before]:
+            return alone
+        return 0.4 * rounded(pairs[before, word]) / (rounded(after[before]) * 2 ** 0.5) + 0.6 * alone
+
+    assert all(0.8 < sum(probability(v, w) for w in counts) <= 1 for v in list(counts)[:20])
+    found = score_texts(docs, model, tables).collect()
     for r in found:
         text = words[r.doc_id]
         expected = sum(math.log10((counts[w] + 1) / (size + len(counts) + 1)) for w in text)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(text), sum(w in counts for w in text), size)
-        assert r.base_score == pytest.approx(expected) and r.score < 0
+        assert r.base_score == pytest.approx(expected)
+        assert r.score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(["\n"] + text, text)))
     held_out = [r for r in found if r.doc_id % 7 == 2]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_ngram_filter_in_parts(corpus, odd_docs, no_docs):
+    docs = corpus.select("doc_id", "text").limit(300).unionByName(odd_docs.select("doc_id", "text"))
+    scores = []
+    for broadcast_parts in (1000, 0):
+        model, tables = train_ngrams(docs, part_bits=1 << 15, broadcast_parts=broadcast_parts)
+        assert model.parts > 5 and (model.found is None) == (broadcast_parts == 0)
+        scores.append(sorted((r.doc_id, r.n_known, round(r.score, 6)) for r in score_texts(docs, model, tables).collect()))
+        assert score_texts(no_docs, model, tables).count() == 0
+    assert scores[0] == scores[1] and len(scores[0]) == docs.count()
+    model, tables = train_ngrams(no_docs)
+    assert all(r.n_known == 0 and r.score <= 0 for r in score_texts(odd_docs, model, tables).collect())
+
+
 def test_embedding_groups(spark):
     rng = np.random.default_rng(4)
     vectors = [rng.normal(size=8) for _ in range(300)]
