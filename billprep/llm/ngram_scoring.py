@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    key, at = np.unique(np.concatenate(keys), return_inverse=True)
+    at, key = pd.factorize(np.concatenate(keys))
     return key, np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
 
 
@@ -89,7 +90,7 @@ def _rounded(level):
 
 def _bits(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
     salt = 0xA0761D6478BD642F * (level * PROBES + probe + 1) % 2 ** 64
-    return (mixed(keys ^ np.uint64(salt)) % np.uint64(size)).astype(np.int64)
+    return (mixed(keys ^ np.uint64(salt)) & np.uint64(size - 1)).view(np.int64)
 
 
 def _filter_parts(held: DataFrame, parts: int, part_bits: int) -> DataFrame:
@@ -142,14 +143,14 @@ class NgramModel:
         return np.where(self.words[at] == keys, self.counts[at], 0)
 
     def asked(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct filter keys by part, their parts, and where each word, pair and word before lies among them."""
-        pairs = _pairs(tokens)
-        keys, at = np.unique(np.concatenate((tokens, pairs, pairs >> np.uint64(32))), return_inverse=True)
-        part = keys.view(np.int64) % self.parts
-        order = np.argsort(part, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        return keys[order], part[order], place[at]
+        """Distinct filter keys, their parts, and where each word, pair and word before lies among them.
+
+        The texts of a block end with an end, which thus stands before the first token as well.
+        """
+        (word, words), (pair, pairs) = pd.factorize(tokens), pd.factorize(_pairs(tokens))
+        keys = np.concatenate((words, pairs, mixed(words) >> np.uint64(32)))
+        at = np.concatenate((word, len(words) + pair, len(words) + len(pairs) + np.roll(word, 1)))
+        return keys, keys.view(np.int64) % self.parts, at
 
     def log10(self, levels: np.ndarray) -> np.ndarray:
         """Smoothed log10 probability of each token, from the levels of the words, pairs and words before.
@@ -159,7 +160,8 @@ class NgramModel:
         probabilities after a word add up to 1 at most, false hits of the
         filter aside.  After a word without held pairs, words count alone.
         """
-        word, pair, before = np.where(levels > 0, _rounded(levels.astype(float)), 0.0).reshape(3, -1)
+        counts = np.concatenate(([0.0], _rounded(np.arange(1.0, 256.0))))
+        word, pair, before = counts[levels].reshape(3, -1)
         alone = np.maximum(word, 1.0) / self.total
         follows = np.minimum(1.0, pair / np.maximum(before * 2.0 ** (1 / LEVELS_PER_DOUBLING), LEAST))
         return np.log10(np.where(before > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * alone, alone))
@@ -179,7 +181,7 @@ def train_ngrams(docs: DataFrame, text_col: str = "text", bits_per_entry: int =
 
     The filter grows with the number of distinct words and pairs.  It is part
     of the model, which goes to every worker, up to ``broadcast_parts`` parts
-    of ``part_bits`` bits; a larger one stays a table.
+    of ``part_bits`` bits, a power of two; a larger one stays a table.
     """
     spark = docs.sparkSession
     keep = scratch(spark, "ngrams")
@@ -208,16 +210,18 @@ def train_ngrams(docs: DataFrame, text_col: str = "text", bits_per_entry: int =
     return NgramModel(tokens, distinct, total, keys[order], counts[order], parts, part_bits, found), NgramTables(words, table)
 
 
-def _scores(model: NgramModel, ids: pa.Array, tokens: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
+def _scores(model: NgramModel, ids: pa.Array, tokens: np.ndarray, counts: np.ndarray, keys: np.ndarray, at: np.ndarray,
+            levels: np.ndarray) -> pa.RecordBatch:
     """One row for each text: sums over its tokens, and the words whose counts are still to be joined."""
     text = np.repeat(np.arange(len(counts)), counts)
-    exact = model.exact(tokens)
-    rare = exact == 0
+    word = at[:len(tokens)]
+    exact = model.exact(keys[:word.max() + 1])
+    rare = (exact == 0)[word]
     first = np.searchsorted(text[rare], np.arange(len(counts) + 1)).astype(np.int32)
     add = lambda x: pa.array(np.bincount(text, x, len(counts)))
     return pa.RecordBatch.from_arrays(
         [ids, pa.array(counts), pa.array(np.bincount(text, ~rare, len(counts)).astype(np.int64)),
-         add(np.log10(exact + 1.0)), add(model.log10(levels)),
+         add(np.log10(exact + 1.0)[word]), add(model.log10(levels[at])),
          pa.ListArray.from_arrays(pa.array(first), pa.array(tokens[rare].view(np.int64)))],
         ["id", "n_tokens", "known", "logs", "score", "rare"])
 
@@ -233,10 +237,11 @@ def _with_levels(blocks: DataFrame, table: DataFrame, shared, keep) -> DataFrame
         for b in batches:
             for block, tokens in zip(b.column("block"), b.column("tokens")):
                 keys, part, _ = shared.value.asked(np.frombuffer(tokens.as_py(), np.uint64))
-                parts, first = np.unique(part, return_index=True)
+                order = np.argsort(part, kind="stable")
+                parts, first = np.unique(part[order], return_index=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(parts), block.as_py())), pa.array(parts),
-                     pa.array([k.tobytes() for k in np.split(keys, first[1:])], pa.binary())], ["block", "part", "keys"])
+                     pa.array([k.tobytes() for k in np.split(keys[order], first[1:])], pa.binary())], ["block", "part", "keys"])
 
     def answer(asked, bits):
         keys = [np.frombuffer(k, np.uint64) for k in asked.column("keys").to_pylist()]
@@ -287,7 +292,7 @@ def score_texts(docs: DataFrame, model: NgramModel, tables: NgramTables, id_col:
         m = shared.value
         for ids, tokens, counts in blocks_of(batches):
             keys, part, at = m.asked(tokens)
-            yield _scores(m, ids, tokens, counts, _levels(keys, part, m.found)[at])
+            yield _scores(m, ids, tokens, counts, keys, at, _levels(keys, part, m.found))
 
     def cut(batches):
         for ids, tokens, counts in blocks_of(batches):
@@ -300,8 +305,10 @@ def score_texts(docs: DataFrame, model: NgramModel, tables: NgramTables, id_col:
         for b in batches:
             for ids, tokens, counts, found in zip(*(b.column(c) for c in ("ids", "tokens", "counts", "found"))):
                 tokens, counts = np.frombuffer(tokens.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
-                levels = np.frombuffer(b"".join(found.as_py()), np.uint8)
-                yield _scores(m, ids.values, tokens, counts, levels[m.asked(tokens)[2]])
+                keys, part, at = m.asked(tokens)
+                levels = np.empty(len(keys), np.uint8)
+                levels[np.argsort(part, kind="stable")] = np.frombuffer(b"".join(found.as_py()), np.uint8)
+                yield _scores(m, ids.values, tokens, counts, keys, at, levels)
 
     source = docs.select(F.col(id_col).alias("id"), utf8(F.col(text_col)).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
