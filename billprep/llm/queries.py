@@ -13,7 +13,7 @@ from billprep.llm.exact_dedup import DigestIndex
 from billprep.llm.language_id import identify_languages, train_language_model
 from billprep.llm.ngram_scoring import score_texts, train_ngrams
 from billprep.llm.packing import pack_documents
-from billprep.llm.segmentation import sample_segmentations
+from billprep.llm.segmentation import decode_segmentations, sample_segmentations
 from billprep.llm.simhash_dedup import simhash_groups
 from billprep.llm.site_quality import fit_classifier, score_quality
 from billprep.llm.substring_dedup import remove_repeated_passages
@@ -90,9 +90,10 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
+    """Two distinct sampled segmentations of every document, and the digest of the text that each decodes to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(_documents(spark, data_dir), model, samples=2)
+    found = decode_segmentations(sample_segmentations(_documents(spark, data_dir), model, samples=2), model)
+    return found.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -301,14 +303,25 @@ def sample_segmentations(docs: DataFrame, model_file: str, id_col: str = "doc_id
     return out.withColumnRenamed("id", id_col)
 
 
+def _piece_bytes(model_file: str) -> list[bytes]:
+    """What each id of the model stands for."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=model_file)
+    pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
+    return [b"" if model.is_control(i) else bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
+            for i, p in enumerate(pieces)]
+
+
 def decode_segmentations(rows: DataFrame, model_file: str, ids_col: str = "ids") -> DataFrame:
     """Add ``text``, decoded from the ids; null ids give null.  A column ``text`` of the input is replaced."""
 
     @F.pandas_udf("string")
-    def decode(ids):
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=model_file)
-        return ids.map(lambda x: None if x is None else model.decode(np.frombuffer(x, "<u4").tolist()))
+    def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        piece = _piece_bytes(model_file).__getitem__
+        for ids in parts:
+            # The model puts a space before every text.
+            yield ids.map(lambda x: None if x is None else b"".join(
+                map(piece, np.frombuffer(x, "<u4").tolist())).removeprefix(b" ").decode("utf-8", "replace"))
 
     return rows.withColumn("text", decode(F.col(ids_col)))
