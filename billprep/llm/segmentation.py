@@ -318,10 +318,10 @@ def decode_segmentations(rows: DataFrame, model_file: str, ids_col: str = "ids")
 
     @F.pandas_udf("string")
     def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = _piece_bytes(model_file).__getitem__
+        pieces = np.array(_piece_bytes(model_file), object)
         for ids in parts:
             # The model puts a space before every text.
             yield ids.map(lambda x: None if x is None else b"".join(
-                map(piece, np.frombuffer(x, "<u4").tolist())).removeprefix(b" ").decode("utf-8", "replace"))
+                pieces[np.frombuffer(x, "<u4")].tolist()).removeprefix(b" ").decode("utf-8", "replace"))
 
     return rows.withColumn("text", decode(F.col(ids_col)))
