@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billprep.llm.common import Words, map_text, mixed, scratch, text_blocks, texts_of, utf8
+from billprep.llm.common import Words, map_text, mixed, rows_per_batch, scratch, text_blocks, texts_of, utf8
 
 # Words and pairs seen less often than this are scored as never seen, however large the corpus is.
 LEAST = 2
@@ -25,7 +26,11 @@ WORD_SHARE = 2.0 ** -23
 PAIR_WEIGHT = 0.4
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text, which is no word
 HELD = 4_000_000
-ASKED_BYTES = 1 << 26
+# N-grams go to the parts from blocks of so many bytes of text, a few blocks at a time, and arrive in slices of at most
+# so many n-grams: the memory of a task depends on neither the table nor its partitions.
+BLOCK_BYTES = 1_000_000
+BLOCKS_PER_BATCH = 8
+ASKED_KEYS = 1 << 23
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +39,14 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.first + words.counts, END), words.counts + 1
 
 
+def _blocks(batches, limit: int = 4_000_000) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids, tokens and token counts of about ``limit`` bytes of text at a time."""
+    for b in batches:
+        texts = texts_of(b)
+        for i, j in text_blocks(texts, limit):
+            yield b.column(0).slice(i, j - i), *_tokens(texts[i:j])
+
+
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """A key for each token together with the one before it; the first of a text follows an end.
 
@@ -226,44 +239,73 @@ def _scores(model: NgramModel, ids: pa.Array, tokens: np.ndarray, counts: np.nda
         ["id", "n_tokens", "known", "logs", "score", "rare"])
 
 
-def _with_levels(blocks: DataFrame, table: DataFrame, shared, keep) -> DataFrame:
-    """Add ``found``, the levels of all n-grams of a block of texts, read where the parts of the filter are.
+def _packed_blocks(batches) -> Iterator[pa.RecordBatch]:
+    """One row for each block of texts: ids, token counts, distinct tokens, and each token's place among these.
+
+    Places are stored by byte, the lowest bytes of all first, as the upper ones are mostly 0 and compress well.
+    """
+    for ids, tokens, counts in _blocks(batches, BLOCK_BYTES):
+        places, words = pd.factorize(tokens)
+        places = places.astype("<u4").view(np.uint8).reshape(-1, 4).T
+        yield pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([len(tokens)]),
+             pa.array([counts.tobytes()]), pa.array([words.tobytes()]), pa.array([places.tobytes()])],
+            ["ids", "size", "counts", "words", "places"])
+
+
+def _unpacked(words: pa.Scalar, places: pa.Scalar) -> np.ndarray:
+    """The tokens of a block."""
+    places = np.ascontiguousarray(np.frombuffer(places.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.frombuffer(words.as_buffer(), np.uint64)[places]
+
+
+def _score_far(blocks: DataFrame, table: DataFrame, shared, fields: str) -> DataFrame:
+    """Score blocks of texts with the levels of their n-grams read where the parts of the filter are.
 
     Blocks ask once for each distinct n-gram, so that no part is asked much more than others.  Requests to one part
-    are cut into slices of about 64 MB, each of which gets the part's bits.
+    are cut into slices, each of which gets the part's bits.
     """
+    parts = shared.value.parts
+    slices = 1 + 3 * (blocks.agg(F.sum("size")).first()[0] or 0) // parts // ASKED_KEYS
 
     def ask(batches):
         for b in batches:
-            for block, tokens in zip(b.column("block"), b.column("tokens")):
-                keys, part, _ = shared.value.asked(np.frombuffer(tokens.as_py(), np.uint64))
+            for block, words, places in zip(*(b.column(c) for c in ("block", "words", "places"))):
+                keys, part, _ = shared.value.asked(_unpacked(words, places))
                 order = np.argsort(part, kind="stable")
-                parts, first = np.unique(part[order], return_index=True)
+                found, first = np.unique(part[order], return_index=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(parts), block.as_py())), pa.array(parts),
-                     pa.array([k.tobytes() for k in np.split(keys[order], first[1:])], pa.binary())], ["block", "part", "keys"])
+                    [pa.array(np.full(len(found), block.as_py())), pa.array(found),
+                     pa.array([k.tobytes() for k in np.split(keys[order], first[1:])], pa.binary())],
+                    ["block", "part", "keys"])
 
     def answer(asked, bits):
-        keys = [np.frombuffer(k, np.uint64) for k in asked.column("keys").to_pylist()]
-        if not keys:
-            return pa.table({"block": pa.array([], pa.int64()), "part": pa.array([], pa.int64()),
-                             "levels": pa.array([], pa.binary())})
-        found = [np.frombuffer(x, np.uint8) for x in bits.column("bits").to_pylist()] or [np.zeros(1, np.uint8)]
-        every = np.concatenate(keys)
-        levels = _levels(every, np.zeros(len(every), np.int64), np.stack(found))
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        return pa.table({"block": asked.column("block"), "part": asked.column("part"),
-                         "levels": pa.array([x.tobytes() for x in np.split(levels, cuts)], pa.binary())})
-
-    asked = keep(blocks.select("block", "tokens").mapInArrow(ask, "block long, part long, keys binary"), "asked")
-    size = asked.groupBy("part").agg(F.sum(F.length("keys")).alias("size")).agg(F.max("size")).first()[0] or 0
-    slices = 1 + size // ASKED_BYTES
+        out = []
+        if asked.num_rows:
+            found = np.frombuffer(bits.column("bits")[0].as_buffer(), np.uint8)[None] if bits.num_rows else np.zeros((1, 1), np.uint8)
+            keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in asked.column("keys")]
+            every = np.concatenate(keys)
+            levels = _levels(every, np.zeros(len(every), np.int64), found)
+            out = [x.tobytes() for x in np.split(levels, np.cumsum([len(k) for k in keys])[:-1])]
+        return pa.table({"block": asked.column("block"), "part": asked.column("part"), "levels": pa.array(out, pa.binary())})
+
+    def score(blocks, answers):
+        m, scored = shared.value, []
+        found = b"".join(answers.sort_by("part").column("levels").to_pylist())
+        for ids, counts, words, places in zip(*(blocks.column(c) for c in ("ids", "counts", "words", "places"))):
+            tokens = _unpacked(words, places)
+            keys, part, at = m.asked(tokens)
+            levels = np.empty(len(keys), np.uint8)
+            levels[np.argsort(part, kind="stable")] = np.frombuffer(found, np.uint8)
+            scored.append(_scores(m, ids.values, tokens, np.frombuffer(counts.as_buffer(), np.int64), keys, at, levels))
+        return pa.Table.from_batches(scored)
+
+    asked = blocks.select("block", "words", "places").mapInArrow(ask, "block long, part long, keys binary")
     left = asked.withColumn("slice", F.pmod(F.xxhash64("block"), F.lit(slices)))
     right = table.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
     answers = left.groupBy("part", "slice").cogroup(right.groupBy("part", "slice")).applyInArrow(
         answer, "block long, part long, levels binary")
-    found = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "levels"))).alias("found"))
-    return blocks.join(found.select("block", F.col("found.levels").alias("found")), "block")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, fields)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, tables: NgramTables, id_col: str = "doc_id",
@@ -282,44 +324,23 @@ def score_texts(docs: DataFrame, model: NgramModel, tables: NgramTables, id_col:
     keep = scratch(spark, "scores")
     shared = spark.sparkContext.broadcast(model)
 
-    def blocks_of(batches):
-        for b in batches:
-            texts = texts_of(b)
-            for i, j in text_blocks(texts):
-                yield b.column(0).slice(i, j - i), *_tokens(texts[i:j])
-
     def score(batches):
         m = shared.value
-        for ids, tokens, counts in blocks_of(batches):
+        for ids, tokens, counts in _blocks(batches):
             keys, part, at = m.asked(tokens)
             yield _scores(m, ids, tokens, counts, keys, at, _levels(keys, part, m.found))
 
-    def cut(batches):
-        for ids, tokens, counts in blocks_of(batches):
-            yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([tokens.tobytes()]),
-                 pa.array([counts.tobytes()])], ["ids", "tokens", "counts"])
-
-    def score_blocks(batches):
-        m = shared.value
-        for b in batches:
-            for ids, tokens, counts, found in zip(*(b.column(c) for c in ("ids", "tokens", "counts", "found"))):
-                tokens, counts = np.frombuffer(tokens.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.int64)
-                keys, part, at = m.asked(tokens)
-                levels = np.empty(len(keys), np.uint8)
-                levels[np.argsort(part, kind="stable")] = np.frombuffer(b"".join(found.as_py()), np.uint8)
-                yield _scores(m, ids.values, tokens, counts, keys, at, levels)
-
     source = docs.select(F.col(id_col).alias("id"), utf8(F.col(text_col)).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     fields = f"id {id_type}, n_tokens long, known long, logs double, score double, rare array<bigint>"
+    row = F.monotonically_increasing_id().alias("row")
     if model.found is not None:
-        scored = map_text(source, score, fields)
+        scored = keep(map_text(source, score, fields).select("*", row), "scored")
     else:
-        blocks = map_text(source, cut, f"ids array<{id_type}>, tokens binary, counts binary")
+        blocks = map_text(source, _packed_blocks, f"ids array<{id_type}>, size long, counts binary, words binary, places binary")
         blocks = keep(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-        scored = _with_levels(blocks, tables.filter, shared, keep).mapInArrow(score_blocks, fields)
-    scored = keep(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+        with rows_per_batch(spark, BLOCKS_PER_BATCH):
+            scored = keep(_score_far(blocks, tables.filter, shared, fields).select("*", row), "scored")
     rare = scored.select("row", F.explode("rare").alias("key")).join(tables.words, "key")
     found = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"))
     size = float(np.log10(model.tokens + model.distinct + 1.0))

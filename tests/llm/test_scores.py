@@ -7,11 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from billprep.llm.embedding_dedup import embedding_groups
 from billprep.llm.language_id import best_labels, identify_languages, train_language_model
-from billprep.llm.ngram_scoring import score_texts, train_ngrams
+from billprep.llm.ngram_scoring import _packed_blocks, _tokens, _unpacked, score_texts, train_ngrams
 from billprep.llm.site_quality import fit_classifier, score_quality
 from billprep.llm.toxicity import fold, learn_lexicon, score_toxicity
 
@@ -118,6 +119,16 @@ def test_ngram_filter_in_parts(corpus, odd_docs, no_docs):
     assert all(r.n_known == 0 and r.score <= 0 for r in score_texts(odd_docs, model, tables).collect())
 
 
+def test_ngram_blocks_are_small():
+    texts = [" ".join(f"w{i * k % 70001}" for i in range(9000)).encode() for k in range(1, 101)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(texts)], ["id", "text"])
+    blocks = list(_packed_blocks([batch]))
+    assert sum(map(len, texts)) > 5_000_000 and max(b.nbytes for b in blocks) < 3_000_000
+    assert [i for b in blocks for i in b.column("ids")[0].as_py()] == list(range(100))
+    tokens = np.concatenate([_unpacked(b.column("words")[0], b.column("places")[0]) for b in blocks])
+    assert np.array_equal(tokens, _tokens(texts)[0])
+
+
 def test_embedding_groups(spark):
     rng = np.random.default_rng(4)
     vectors = [rng.normal(size=8) for _ in range(300)]
