@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billprep.llm.common import map_text, scratch, texts_of, utf8
+from billprep.llm.common import map_text, scratch, text_blocks, texts_of, utf8
 
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
          "ids binary, task long")
@@ -32,7 +32,9 @@ def _parted(word: bytes) -> tuple[bytes, bytes]:
     letter ends in a combining mark once it is in lower case: marks go with signs.
     """
     stem = word.rstrip(SIGNS)
-    if stem == word or b"<|" in word or not stem.decode("utf-8", "replace")[-1:].lower()[-1:].isalpha():
+    if stem == word or b"<|" in word:
+        return word, b""
+    if not stem[-1:].isalpha() and not stem.decode("utf-8", "replace")[-1:].lower()[-1:].isalpha():
         return word, b""
     return stem, word[len(stem):]
 
@@ -56,8 +58,10 @@ class WordEncoder:
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _learn_letters(self, words: list[bytes]) -> None:
-        """Encode words of letters alone as one text; the ids that end a word tell them apart."""
-        ids = np.array(self.tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        """Encode words of letters alone as a few texts; the ids that end a word tell them apart."""
+        texts = [b" ".join(words[k:k + 200]).decode() for k in range(0, len(words), 200)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array(list(chain.from_iterable(e.ids for e in found)), "<u4")
         cuts = ((np.flatnonzero(self.ends[ids]) + 1) * ID_BYTES).tolist()
         if len(cuts) == len(words) and cuts[-1] == len(ids) * ID_BYTES:
             data = ids.tobytes()
@@ -65,8 +69,8 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         parts = {w: part for w in words if w[-1] in SIGNS and (part := _parted(w))[1]}
-        new = (words - parts.keys()).union(chain.from_iterable(parts.values())) - self.known.keys()
-        letters = [w for w in new if w.decode("utf-8", "replace").isalpha()]
+        new = words.difference(parts).union(chain.from_iterable(parts.values())).difference(self.known)
+        letters = [w for w in new if w.isalpha() or w.decode("utf-8", "replace").isalpha()]
         for k in range(0, len(letters), 5000):
             self._learn_letters(letters[k:k + 5000])
         new = [w for w in new if w not in self.known]
@@ -79,10 +83,15 @@ class WordEncoder:
             self.known[w] = self.known[stem] + self.known[signs]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text, found for 100 KB of text at a time, whose words stay in the processor's cache."""
+        return [ids for i, j in text_blocks(texts, 100_000) for ids in self._encode(texts[i:j])]
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
         # Special tokens are told by their case, so texts that may hold one keep theirs.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         words = set(chain.from_iterable(split))
-        new = words - self.known.keys()
+        # Looks each word up; subtracting the keys would go through all words ever seen.
+        new = words.difference(self.known)
         if new:
             if len(self.known) + len(new) > self.max_words:
                 self.known.clear()

@@ -1,6 +1,7 @@
 """Packed sequences hold every token once, without gaps and almost without padding."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -49,4 +50,14 @@ def test_ids_of_odd_words(parts):
     assert np.frombuffer(ENCODER.encode([text.encode()])[0], "<u4").tolist() == TOK.encode(text, add_special_tokens=False).ids
 
 
+def test_words_seen_before_cost_nothing():
+    encoder = WordEncoder(TOKENIZER)
+    encoder.encode([b"the cat"])
+    encoder.known.update((b"%d" % i, b"") for i in range(900_000))
+    start = time.process_time()
+    for _ in range(100):
+        encoder.encode([b"the cat"])
+    assert time.process_time() - start < 0.5
+
+
 TOK, ENCODER = Tokenizer.from_file(TOKENIZER), WordEncoder(TOKENIZER)
